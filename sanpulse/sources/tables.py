@@ -39,3 +39,16 @@ def monitored_name_list(monitor_list: DataFrame) -> list[str]:
 def aliases(monitor_list: DataFrame) -> DataFrame:
     """file_name -> alias for the metrics that have a short alias."""
     return monitor_list.filter(F.col("alias").isNotNull()).select("file_name", "alias").dropDuplicates(["file_name"])
+
+
+BROADCAST_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark a side for broadcast only after checking it holds at most `max_rows` rows.
+
+    Beyond the bound the side is returned unmarked and the planner falls back
+    to a shuffled join.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
