@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from sanpulse import schema
 from sanpulse.functions import strings, times
-from sanpulse.session import new_run_dir
+from sanpulse.session import new_run_dir, ship_package
 from sanpulse.sinks.writers import write_bulk_text, write_quarantine, write_samples
 from sanpulse.sources import archives as zips
 from sanpulse.sources import exports
@@ -135,6 +135,7 @@ def load_export_archives(archives: DataFrame, names: list[str] | None, out_dir:
 
 def ingest_export_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expand ZIP archives of export pulls into typed samples; unreadable archives are quarantined."""
+    ship_package(spark)
     out = new_run_dir(spark, "ingest-export-archives")
     paths = load_export_archives(read_table(spark, tables_dir, "export_archives"), _names(spark, tables_dir), out)
     return read_samples(spark, paths["samples"])

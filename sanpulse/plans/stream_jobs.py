@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sanpulse.functions import times
 from sanpulse.schema import EXPORT_FILES, PERF_SAMPLES, SERIES
-from sanpulse.session import new_run_dir
+from sanpulse.session import new_run_dir, ship_package
 from sanpulse.sources.tables import monitored_name_list, read_table
 from sanpulse.streaming import streams
 
@@ -59,6 +59,7 @@ def run_dedup(samples_stream: DataFrame, out: str, delay: str = streams.DEFAULT_
 
 def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove repeats of overlapping pulls in a stream; dedup state is bounded by the watermark."""
+    ship_package(spark)
     out = new_run_dir(spark, "stream-dedup")
     path = run_dedup(sample_stream(spark, tables_dir), out)
     return spark.read.schema(PERF_SAMPLES).parquet(path).select(*[f.name for f in PERF_SAMPLES.fields])

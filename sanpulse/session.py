@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +74,26 @@ def local_path(path: str) -> str:
 
 def exists_locally(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+_SHIPPED_FLAG = "spark.sanpulse.pyfiles.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per SparkContext.
+
+    Jobs that run Python on executors (archive expansion, stateful stream
+    dedup) call this; it zips the installed package on the driver and hands
+    it to `addPyFile`, the programmatic form of `--py-files`. Deployments that
+    install the package on every executor can skip it.
+    """
+    if spark.sparkContext.getConf().get(_SHIPPED_FLAG, "") == "1" or spark.conf.get(_SHIPPED_FLAG, "") == "1":
+        return
+    package_dir = Path(__file__).resolve().parent
+    staging = Path(tempfile.mkdtemp(prefix="sanpulse-pyfiles-"))
+    archive = staging / "sanpulse.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(package_dir.rglob("*.py")):
+            zf.write(path, Path("sanpulse") / path.relative_to(package_dir))
+    spark.sparkContext.addPyFile(str(archive))
+    spark.conf.set(_SHIPPED_FLAG, "1")
