@@ -19,7 +19,7 @@ from sanpulse.operators.samples import last_write_values
 from sanpulse.schema import SERIES
 from sanpulse.session import new_run_dir
 from sanpulse.sinks import rollup_table
-from sanpulse.sinks.writers import write_bulk_text, write_partitioned
+from sanpulse.sinks.writers import write_bulk_text, write_rollups
 from sanpulse.sources import exports, stores
 from sanpulse.sources.tables import aliases, bounded_broadcast, monitored_name_list, read_table
 
@@ -203,8 +203,7 @@ def snapshot_rollup_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute 10-minute and hourly rollups over the whole snapshot store and overwrite their day partitions."""
     rows = snapshot_rollups(snapshot_values(read_table(spark, tables_dir, "device_snapshots")))
     out = new_run_dir(spark, "snapshot-backfill")
-    with_day = rows.withColumn("day", times.utc_day(F.col("bucket")))
-    write_partitioned(with_day, f"{out}/rollups", ["day", "device_type", "grain"], mode="overwrite")
+    write_rollups(rows, f"{out}/rollups")
     return spark.read.parquet(f"{out}/rollups").select(*ROLLUP_OUT)
 
 

@@ -74,3 +74,12 @@ def write_database(df: DataFrame, url: str, table: str, properties: dict | None
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.save()
+
+
+def write_rollups(rollups: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Rollup rows (with a `grain` column) partitioned by UTC day of the bucket, device type and grain.
+
+    With the default mode only the (day, device_type, grain) partitions the
+    rows touch are replaced, so recomputing some days leaves the others.
+    """
+    write_partitioned(rollups.withColumn("day", utc_day(F.col("bucket"))), path, ["day", "device_type", "grain"], mode)

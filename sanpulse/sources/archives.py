@@ -81,3 +81,14 @@ def unreadable(entries: DataFrame) -> DataFrame:
     return entries.filter(F.col("error").isNotNull()).select(
         F.col("archive_path").alias("path"), "modification_time", F.col("error").alias("reason")
     )
+
+
+def read_archive_tree(spark, root: str) -> DataFrame:
+    """ZIP archives found at any depth under `root`: path, modification_time, length, content (bytes)."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.zip")
+        .load(root)
+    )
+    return files.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")

@@ -178,3 +178,22 @@ def normalize_serials(files: DataFrame) -> DataFrame:
     return files.filter(serial_line.startswith("Serial number")).select(
         "path", raw.alias("raw"), plain.alias("plain"), strings.pad_serial(plain).alias("padded")
     )
+
+
+def read_export_tree(spark, root: str, csv_only: bool = True) -> DataFrame:
+    """Export files found at any depth under `root`, one row per file: path, modification_time, length, content.
+
+    `wholetext` is passed to the reader itself (as an option set through
+    `.option` it would be ignored and the files read line by line), and the
+    glob filter skips non-CSV files at listing time.
+    """
+    reader = spark.read.option("recursiveFileLookup", True)
+    if csv_only:
+        reader = reader.option("pathGlobFilter", "*.csv")
+    text = reader.text(root, wholetext=True)
+    return text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modification_time"),
+        F.col("_metadata.file_size").alias("length"),
+        F.col("value").alias("content"),
+    )

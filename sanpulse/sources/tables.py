@@ -52,3 +52,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def read_day_partitioned(spark: SparkSession, path: str, table_schema, day: str | None = None) -> DataFrame:
+    """A table written partitioned by `day`, whole or for one day.
+
+    The schema is explicit (partition values are never inferred) and the day
+    predicate is on the partition column, so only that day's folder is listed
+    and read.
+    """
+    df = spark.read.schema(table_schema).parquet(path)
+    return df if day is None else df.filter(F.col("day") == F.lit(day).cast("date"))
