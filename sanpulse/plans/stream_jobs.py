@@ -89,12 +89,13 @@ def stream_rollup_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_running_daily(spark: SparkSession, samples_stream: DataFrame, out: str, delay: str = streams.DEFAULT_DELAY) -> str:
     """Closed hourly rows are stored per batch, then the touched days' daily rows are recomputed and replaced."""
     hourly = streams.windowed_rollup(streams.first_arrival_values(samples_stream, delay), "hour")
+    hourly = hourly.withColumn("day", times.utc_day(F.col("bucket")))
     hourly_path, daily_path = f"{out}/hourly", f"{out}/daily"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        streams.append_batch(batch, batch_id, hourly_path)
+        streams.append_batch(batch, batch_id, hourly_path, ["day"])
         streams.refresh_daily(spark, hourly_path, daily_path, batch)
 
     query = hourly.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()

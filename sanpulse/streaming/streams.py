@@ -144,9 +144,12 @@ def stream_first_arrivals(samples: DataFrame, delay: str = DEFAULT_DELAY) -> Dat
 # ------------------------------------------------- foreachBatch writers
 
 
-def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+def append_batch(batch: DataFrame, batch_id: int, path: str, partition_cols=()) -> None:
     """Write one micro-batch into its own `batch_id=` folder; a replayed batch overwrites its own output."""
-    batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    writer = batch.write.mode("overwrite")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(f"{path}/batch_id={batch_id}")
 
 
 def latest_times(updates: DataFrame) -> DataFrame:
@@ -154,10 +157,18 @@ def latest_times(updates: DataFrame) -> DataFrame:
     return updates.groupBy("device_type", "serial").agg(F.max("latest_ts").alias("latest_ts"))
 
 
+MAX_DAYS_PER_BATCH = 1000
+
+
 def refresh_daily(spark: SparkSession, hourly_path: str, daily_path: str, batch: DataFrame) -> None:
-    """Recompute the daily rows of the days a batch of hourly rows touched, from every stored hour of those days."""
-    days = batch.select(times.utc_day(F.col("bucket")).alias("day")).distinct()
-    stored = spark.read.parquet(hourly_path).drop("batch_id")
-    touched = stored.join(F.broadcast(days), times.utc_day(F.col("bucket")) == days["day"], "left_semi")
-    daily = rollups.daily_from_hourly(touched)
+    """Recompute the daily rows of the days a batch of hourly rows touched, from every stored hour of those days.
+
+    Stored hours are partitioned by day, and the few days one batch touches
+    are applied as a partition filter, so each refresh reads only those days.
+    """
+    days = [r.day for r in batch.select("day").distinct().limit(MAX_DAYS_PER_BATCH + 1).collect()]
+    if len(days) > MAX_DAYS_PER_BATCH:
+        raise ValueError("a micro-batch touched more than 1000 days; lower maxFilesPerTrigger")
+    stored = spark.read.parquet(hourly_path).filter(F.col("day").isin(days)).drop("batch_id", "day")
+    daily = rollups.daily_from_hourly(stored)
     daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(daily_path)
