@@ -47,7 +47,7 @@ def device_metric_pairs(samples: DataFrame, known: DataFrame) -> DataFrame:
     """
     devices = samples.select(*DEVICE).unionByName(known.select(*DEVICE)).distinct()
     metrics = samples.select("device_type", "metric").distinct()
-    pairs = devices.join(bounded_broadcast(metrics), "device_type")
+    pairs = devices.join(bounded_broadcast(metrics, staged=True), "device_type")
     seen = samples.select(*DEVICE, "metric").distinct().withColumn("has_samples", F.lit(True))
     return pairs.join(seen, DEVICE + ["metric"], "left").select(
         *DEVICE, "metric", F.coalesce("has_samples", F.lit(False)).alias("has_samples")

@@ -45,30 +45,29 @@ def insert_missing(target: DataFrame, fresh: DataFrame) -> DataFrame:
     return target.select(*RECORD_COLUMNS).unionByName(new_rollup_keys(fresh, target))
 
 
-def replace_vendor_day(records: DataFrame, day: str, device_type: str) -> DataFrame:
-    """One vendor's daily records of one day, replaced by ones recomputed from that day's hourly records.
+def recompute_daily(records: DataFrame) -> DataFrame:
+    """Records with every (ins_date, device_type) group's daily rows rebuilt from its hourly rows.
 
-    The recomputed row per (serial, metric, component, mdb_key) takes the
+    The rebuilt row per (serial, metric, component, mdb_key) takes the
     largest hourly peak, the unrounded mean of the non-NULL hourly means and
-    the largest peak time of day as text. Rows of other days, vendors and
-    grains stay, copies included.
+    the largest peak time of day as text; its check_date is the ins_date.
+    Hourly and other rows stay, copies included. A group without hourly
+    rows keeps no daily rows.
     """
-    in_scope = (F.col("ins_date") == day) & (F.col("device_type") == device_type)
     daily = F.length("check_date") == 10
     hourly = F.length("check_date") == 13
-    kept = records.filter(~(in_scope & daily))
     fresh = (
-        records.filter(in_scope & hourly)
-        .groupBy("flag_1", "flag_2", "flag_4", "mdb_key")
+        records.filter(hourly)
+        .groupBy("ins_date", "device_type", "flag_1", "flag_2", "flag_4", "mdb_key")
         .agg(
             F.max("cols_value_max").alias("cols_value_max"),
             F.avg("cols_value_avg").alias("cols_value_avg"),
             F.max("cols_max_date").alias("cols_max_date"),
         )
         .select(
-            F.lit(day).alias("ins_date"),
-            F.lit(day).alias("check_date"),
-            F.lit(device_type).alias("device_type"),
+            "ins_date",
+            F.col("ins_date").alias("check_date"),
+            "device_type",
             "flag_1",
             "flag_2",
             F.lit("").alias("flag_3"),
@@ -79,4 +78,13 @@ def replace_vendor_day(records: DataFrame, day: str, device_type: str) -> DataFr
             "mdb_key",
         )
     )
-    return kept.select(*RECORD_COLUMNS).unionByName(fresh)
+    return records.filter(~daily).select(*RECORD_COLUMNS).unionByName(fresh)
+
+
+def replace_vendor_day(records: DataFrame, day: str, device_type: str) -> DataFrame:
+    """One vendor's daily records of one day, replaced by ones recomputed from that day's hourly records.
+
+    Rows of other days, vendors and grains stay, copies included.
+    """
+    in_scope = (F.col("ins_date") == day) & (F.col("device_type") == device_type)
+    return records.filter(~in_scope).select(*RECORD_COLUMNS).unionByName(recompute_daily(records.filter(in_scope)))

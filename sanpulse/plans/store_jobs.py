@@ -212,9 +212,10 @@ def hourly_rollup_cycle(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
 
     A sample counts when its own time lies in the hour, whatever hour the
     index files it under. Both grains are appended to the hour's day
-    partitions of the rollup table (staged from the stored table); then each
-    vendor's daily rows of that day are recomputed from its stored hourly
-    rows. An hour without samples changes nothing.
+    partitions of the rollup table (staged from the stored table); then the
+    daily rows of every vendor the hour touched are recomputed from its
+    stored hourly rows of that day, in one partition rewrite. An hour
+    without samples changes nothing.
     """
     end = times.hour_start(as_of)
     start = end - F.expr("INTERVAL 1 HOUR")
@@ -228,8 +229,6 @@ def hourly_rollup_cycle(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
     rollup_table.create(read_table(spark, tables_dir, "stored_rollups"), table)
     if not staged.isEmpty():
         rollup_table.append(records.to_store_records(staged), table)
-        day = staged.select(F.date_format(F.min("bucket"), times.DAY_LABEL_FORMAT)).first()[0]
-        vendors = [r.device_type for r in staged.select("device_type").distinct().limit(1000).collect()]
-        for vendor in vendors:
-            rollup_table.replace_vendor_day(spark, table, day, vendor)
+        scope = staged.select(F.date_format("bucket", times.DAY_LABEL_FORMAT).alias("ins_date"), "device_type")
+        rollup_table.replace_days(spark, table, scope)
     return staged.select(*ROLLUP_OUT)

@@ -141,7 +141,7 @@ def daily_backfill_rows(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
     days = closed_days(read_table(spark, tables_dir, "perf_samples"), as_of)
     day_text = days.select(F.date_format("day", times.DAY_LABEL_FORMAT).alias("day_text"))
     hourly = records.of_grain(stored, "hour").withColumn("day_text", F.substring("check_date", 1, 10))
-    hourly = hourly.join(bounded_broadcast(day_text), "day_text", "left_semi").drop("day_text")
+    hourly = hourly.join(bounded_broadcast(day_text, staged=True), "day_text", "left_semi").drop("day_text")
     daily = records.daily_from_stored_hours(hourly)
     stored_daily = records.of_grain(stored, "day").select(
         F.col("check_date").alias("_day"),
@@ -195,7 +195,7 @@ def upsert_raw_hourly(spark: SparkSession, path: str, fresh: DataFrame) -> None:
         write_partitioned(fresh, path, ["day"], mode="append")
         return
     touched = fresh.select("day").distinct()
-    kept = stored.join(bounded_broadcast(touched), "day", "left_semi").join(fresh.select(*RAW_KEY), RAW_KEY, "left_anti")
+    kept = stored.join(bounded_broadcast(touched, staged=True), "day", "left_semi").join(fresh.select(*RAW_KEY), RAW_KEY, "left_anti")
     staging = new_run_dir(spark, "raw-hourly-staging")
     write_partitioned(kept.unionByName(fresh), staging, ["day"], mode="overwrite")
     write_partitioned(spark.read.parquet(staging), path, ["day"], mode="overwrite")

@@ -52,9 +52,9 @@ def _rewrite(spark: SparkSession, path: str, new_content: DataFrame) -> None:
 
 
 def _touched_content(spark: SparkSession, path: str, touched: DataFrame) -> DataFrame:
-    """The stored rows of the touched partitions (a broadcast semi-join on the partition list)."""
+    """The stored rows of the touched partitions (a broadcast semi-join on the staged partition list)."""
     stored = read_records(spark, path)
-    return stored.join(bounded_broadcast(touched), PARTITIONS, "left_semi")
+    return stored.join(bounded_broadcast(touched, staged=True), PARTITIONS, "left_semi")
 
 
 def upsert(spark: SparkSession, path: str, fresh: DataFrame) -> None:
@@ -66,10 +66,9 @@ def upsert(spark: SparkSession, path: str, fresh: DataFrame) -> None:
     """
     stored = read_records(spark, path)
     matched_parts = stored.join(fresh.select(*RECORD_KEY).distinct(), RECORD_KEY, "left_semi").select(*PARTITIONS)
-    touched = fresh.select(*PARTITIONS).unionByName(matched_parts).distinct().cache()
+    touched = fresh.select(*PARTITIONS).unionByName(matched_parts).distinct()
     content = merges.upsert(_touched_content(spark, path, touched), fresh)
     _rewrite(spark, path, content)
-    touched.unpersist()
 
 
 def insert_missing(spark: SparkSession, path: str, fresh: DataFrame) -> DataFrame:
@@ -85,5 +84,10 @@ def insert_missing(spark: SparkSession, path: str, fresh: DataFrame) -> DataFram
 def replace_vendor_day(spark: SparkSession, path: str, day: str, device_type: str) -> None:
     """Recompute one vendor's daily records of one day from its hourly records, rewriting only that partition."""
     part = read_records(spark, path).filter((F.col("ins_date") == day) & (F.col("device_type") == device_type))
-    content = merges.replace_vendor_day(part, day, device_type)
-    _rewrite(spark, path, content)
+    _rewrite(spark, path, merges.recompute_daily(part))
+
+
+def replace_days(spark: SparkSession, path: str, scope: DataFrame) -> None:
+    """Recompute the daily records of every (ins_date, device_type) partition in `scope`, in one rewrite."""
+    part = _touched_content(spark, path, scope.select(*PARTITIONS).distinct())
+    _rewrite(spark, path, merges.recompute_daily(part))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanpulse import schema
-from sanpulse.session import use_utc
+from sanpulse.session import new_run_dir, use_utc
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,14 +44,25 @@ def aliases(monitor_list: DataFrame) -> DataFrame:
 BROADCAST_MAX_ROWS = 100_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, staged: bool = False) -> DataFrame:
     """Mark a side for broadcast only after checking it holds at most `max_rows` rows.
 
     Beyond the bound the side is returned unmarked and the planner falls back
-    to a shuffled join.
+    to a shuffled join. A side derived from a large table (a distinct list of
+    days, hours or partitions) is `staged`: written once to a run folder
+    under the shared checkpoint folder, so the size check and the join read
+    that small table instead of recomputing it from the large one.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    side = stage(df, "broadcast-side") if staged else df
+    rows = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if rows <= max_rows else side
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write a DataFrame to a fresh run folder and read it back, cutting its lineage."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_day_partitioned(spark: SparkSession, path: str, table_schema, day: str | None = None) -> DataFrame:

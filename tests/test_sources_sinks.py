@@ -101,3 +101,32 @@ def test_rollup_rewrite_replaces_only_touched_partitions(spark, tables, scratch)
     again = rows.filter(F.to_date("bucket") == first_day)
     write_rollups(again, f"{scratch}/rollups")
     assert spark.read.parquet(f"{scratch}/rollups").count() == before
+
+
+def test_replace_days_equals_one_vendor_at_a_time(spark, scratch):
+    from sanpulse.operators import merges
+    from sanpulse.sinks import rollup_table
+
+    def rec(day, check, vendor, serial, metric, peak, avg, peak_time):
+        return (day, check, vendor, serial, metric, "", "P1", peak, avg, peak_time, f"{serial}-{metric}")
+
+    # Records made up for the test: two vendors on one day, a stale daily row, a NULL mean,
+    # a repeated hourly row and a day outside the scope.
+    rows = [
+        rec("2024-03-05", "2024-03-05 09", "array", "A1", "MP", 5.0, 2.0, "09:10"),
+        rec("2024-03-05", "2024-03-05 10", "array", "A1", "MP", 7.0, None, "10:40"),
+        rec("2024-03-05", "2024-03-05 10", "array", "A1", "MP", 7.0, None, "10:40"),
+        rec("2024-03-05", "2024-03-05", "array", "A1", "MP", 1.0, 1.0, "00:00"),
+        rec("2024-03-05", "2024-03-05 11", "switch", "S1", "SFP_RX", -3.5, -4.25, "11:05"),
+        rec("2024-03-06", "2024-03-06 01", "array", "A1", "MP", 9.0, 9.0, "01:00"),
+        rec("2024-03-06", "2024-03-06", "array", "A1", "MP", 9.0, 9.0, "01:00"),
+    ]
+    records = spark.createDataFrame(rows, schema.ROLLUP_RECORDS)
+    expected = merges.replace_vendor_day(merges.replace_vendor_day(records, "2024-03-05", "array"), "2024-03-05", "switch")
+    rollup_table.create(records, f"{scratch}/table")
+    scope = spark.createDataFrame([("2024-03-05", "array"), ("2024-03-05", "switch")], "ins_date string, device_type string")
+    rollup_table.replace_days(spark, f"{scratch}/table", scope)
+    got = rollup_table.read_records(spark, f"{scratch}/table")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    daily = got.filter((F.col("check_date") == "2024-03-05") & (F.col("device_type") == "array")).first()
+    assert (daily.cols_value_max, daily.cols_value_avg, daily.cols_max_date) == (7.0, 2.0, "10:40")
