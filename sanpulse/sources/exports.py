@@ -12,9 +12,10 @@ Layout of a file:
     then     "<n>","yyyy/MM/dd HH:mm",<value>,...   data rows
 
 Each file arrives whole in one row (`path`, `modification_time`, `content`),
-so parsing is a single narrow stage of array expressions: split into lines,
-find each data row's nearest header above it, zip the header's component
-names with the row's cells, and explode. No Python, no shuffle.
+so parsing is a single narrow stage: collect each file's header lines,
+explode the lines, give each data line the nearest header above it, zip the
+header's component names with the row's cells, and explode again. No
+Python, no shuffle, and linear in the size of each file.
 
 Line rules: a line counts when it holds a comma and a double quote; such a
 line holding `No.` is a header and applies to the data rows below it until
@@ -62,32 +63,39 @@ def file_facts(files: DataFrame, file_name: Column | None = None) -> DataFrame:
     )
 
 
+def _header_lines(lines: Column) -> Column:
+    """The header lines of a file as (pos, text) structs in line order.
+
+    Only lambda variables are referenced inside the lambdas, so the split
+    lines are evaluated once per file, not once per line.
+    """
+    numbered = F.transform(lines, lambda line, i: F.struct(i.alias("pos"), line.alias("text")))
+    return F.filter(numbered, lambda p: _is_table_line(p["text"]) & p["text"].contains(HEADER_MARK))
+
+
 def data_rows(files: DataFrame) -> DataFrame:
     """One row per data line with its cells and the cells of the nearest header above.
 
     Adds `line_no` (0-based), `cells`, `header`, `time_text` and `ts`
     (NULL when the row time does not parse). Lines before any header give
-    nothing.
+    nothing. The lines are exploded once; each line row carries its file's
+    facts and the file's (few) header lines, never the whole file text, so
+    the work is linear in the file's size.
     """
-    lines = _lines(F.col("content"))
-    idx = F.sequence(F.lit(0), F.size(lines) - 1)
-    table_lines = F.filter(idx, lambda i: _is_table_line(F.get(lines, i)))
-    headers = F.filter(table_lines, lambda i: F.get(lines, i).contains(HEADER_MARK))
-    rows = F.transform(
-        F.filter(table_lines, lambda i: ~F.get(lines, i).contains(HEADER_MARK)),
-        lambda i: F.struct(
-            i.alias("line_no"),
-            F.array_max(F.filter(headers, lambda h: h < i)).alias("header_no"),
-        ),
-    )
-    exploded = files.withColumn("_lines", lines).select("*", F.inline(rows))
+    facts = [c for c in files.columns if c != "content"]
+    with_headers = files.withColumn("_headers", _header_lines(_lines(F.col("content"))))
+    lines = with_headers.select(*facts, "_headers", F.posexplode(_lines(F.col("content"))).alias("line_no", "_line"))
+    data = lines.filter(_is_table_line(F.col("_line")) & ~F.col("_line").contains(HEADER_MARK))
+    above = F.filter(F.col("_headers"), lambda h: h["pos"] < F.col("line_no"))
+    header_text = F.get(above, F.size(above) - 1)["text"]
     return (
-        exploded.filter(F.col("header_no").isNotNull())
-        .withColumn("cells", _cells(F.get(F.col("_lines"), F.col("line_no"))))
-        .withColumn("header", _cells(F.get(F.col("_lines"), F.col("header_no"))))
+        data.withColumn("_header_text", header_text)
+        .filter(F.col("_header_text").isNotNull())
+        .withColumn("cells", _cells(F.col("_line")))
+        .withColumn("header", _cells(F.col("_header_text")))
         .withColumn("time_text", F.get(F.col("cells"), 1))
         .withColumn("ts", times.parse_time(F.col("time_text"), times.EXPORT_TIME_FORMAT))
-        .drop("_lines", "header_no")
+        .drop("_headers", "_line", "_header_text")
     )
 
 
@@ -128,17 +136,24 @@ def select_files(files: DataFrame, names: list[str] | None, file_name: Column |
     return files.filter(is_csv & name.isin(list(names)))
 
 
+def _data_rows_after_first_header(lines: Column) -> Column:
+    """How many data lines follow the file's first header: one left-to-right fold over the lines."""
+    start = F.struct(F.lit(False).alias("seen"), F.lit(0).cast("bigint").alias("n"))
+
+    def step(acc: Column, line: Column) -> Column:
+        table = _is_table_line(line)
+        header = table & line.contains(HEADER_MARK)
+        counted = acc["seen"] & table & ~line.contains(HEADER_MARK)
+        return F.struct((acc["seen"] | header).alias("seen"), (acc["n"] + counted.cast("bigint")).alias("n"))
+
+    return F.aggregate(lines, start, step)["n"]
+
+
 def manifest(files: DataFrame) -> DataFrame:
     """One row per CSV file with the facts of its preamble and its number of data rows."""
     lines = _lines(F.col("content"))
     serial_line = F.get(lines, 1)
     plain = strings.serial_from_line(serial_line)
-    idx = F.sequence(F.lit(0), F.size(lines) - 1)
-    table_lines = F.filter(idx, lambda i: _is_table_line(F.get(lines, i)))
-    first_header = F.array_min(F.filter(table_lines, lambda i: F.get(lines, i).contains(HEADER_MARK)))
-    data_after = F.size(
-        F.filter(table_lines, lambda i: ~F.get(lines, i).contains(HEADER_MARK) & (i > first_header))
-    )
 
     def after(prefix_pattern: str) -> Column:
         matched = F.filter(lines, lambda l: l.rlike(prefix_pattern))
@@ -154,7 +169,7 @@ def manifest(files: DataFrame) -> DataFrame:
         times.parse_time(after(r"^From\s*:"), times.EXPORT_TIME_FORMAT).alias("from_ts"),
         times.parse_time(after(r"^To\s*:"), times.EXPORT_TIME_FORMAT).alias("to_ts"),
         after(r"^sampling rate\s*:").try_cast("int").alias("sampling_minutes"),
-        F.when(first_header.isNull(), F.lit(0)).otherwise(data_after).cast("bigint").alias("data_rows"),
+        _data_rows_after_first_header(lines).alias("data_rows"),
     )
 
 

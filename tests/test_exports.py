@@ -187,3 +187,52 @@ def test_seq_grows_with_modification_time_then_path(spark, tables):
     parsed = ingest_jobs.parsed_rows(files, None).select("path", "modification_time", "seq").distinct().collect()
     by_seq = [(r.modification_time, r.path) for r in sorted(parsed, key=lambda r: r.seq)]
     assert by_seq == sorted(by_seq)
+
+
+def _long_export(rows: int, columns: int) -> str:
+    """A made-up long export: many rows, many columns, and a second header half way down."""
+    names = [f"CL{c}-A" for c in range(columns)]
+    lines = ["Port_IOPS.csv", "Serial number : 70009(LONG)", "From : 2024/03/05 00:00", "To   : 2024/03/06 00:00", "sampling rate : 1", ""]
+    start = dt.datetime(2024, 3, 5)
+    for r in range(rows):
+        if r in (0, rows // 2):
+            lines.append(",".join(f'"{h}"' for h in ["No.", "time"] + [f"{n}{'' if r == 0 else 'x'}" for n in names]))
+        t = (start + dt.timedelta(minutes=r + 1)).strftime("%Y/%m/%d %H:%M")
+        lines.append(",".join([f'"{r + 1}"', f'"{t}"'] + [f'"{(r * 7 + c) % 997}"' for c in range(columns)]))
+    return "\n".join(lines) + "\n"
+
+
+def test_long_file_matches_brute_force_parser(spark):
+    content = _long_export(600, 40)
+    path = "exports/l/p/Port_dat/Port_IOPS.csv"
+    samples = _samples(spark, [(path, content)])
+    got = [(r.serial, r.metric, r.component, r.ts, r.value) for r in samples.collect()]
+    expected = _parse_by_hand(path, content)
+    assert len(expected) == 600 * 40
+
+    def key(t):
+        return tuple(str(x) for x in t)
+
+    assert sorted(got, key=key) == sorted(expected, key=key)
+    facts = exports.manifest(_files(spark, [(path, content)])).first()
+    assert facts.data_rows == 600 and facts.model == "LONG"
+
+
+def _data_rows_by_hand(content):
+    seen, n = False, 0
+    for line in re.split(r"\r?\n", content):
+        if "," not in line or '"' not in line:
+            continue
+        if "No." in line:
+            seen = True
+        elif seen:
+            n += 1
+    return n
+
+
+def test_manifest_row_counts_match_a_hand_count(spark, data_root):
+    for folder in ("sf0.001", "odd"):
+        files = read_table(spark, str(data_root / folder), "export_files")
+        expected = {r.path: _data_rows_by_hand(r.content) for r in files.collect() if r.path.endswith(".csv")}
+        got = {r.path: r.data_rows for r in exports.manifest(files).collect()}
+        assert got == expected
