@@ -20,7 +20,7 @@ UTC = "UTC"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "sanpulse") -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE on, UI off."""
+    """A session configured the way the jobs expect: UTC, AQE on, UI off, Arrow batches of at most 64 MiB."""
     spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -32,6 +32,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

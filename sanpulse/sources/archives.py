@@ -3,7 +3,8 @@
 Spark has no ZIP reader, so each archive's bytes are opened with Python's
 `zipfile` inside `mapInPandas`: one Arrow batch of archives in, their
 entries out. Only the names in `names` (CSV entries of monitored metrics)
-are decompressed. An archive that does not open, or one of whose wanted
+are decompressed, and the decompressed text goes back to Spark in bounded
+chunks. An archive that does not open, or one of whose wanted
 entries cannot be read, yields no entries and one quarantine row instead.
 """
 
@@ -28,6 +29,11 @@ ENTRY_SCHEMA = StructType(
 )
 
 
+# Decompressed text is handed back to Spark in chunks of about this many
+# characters, so a batch of large archives never sits in memory all at once.
+OUTPUT_CHUNK_CHARS = 32 * 1024 * 1024
+
+
 def _entries_of(path: str, mtime, blob: bytes, names: frozenset | None):
     """(entry, text) pairs of one archive in entry-name order, or an error text."""
     try:
@@ -49,16 +55,24 @@ def expand_archives(archives: DataFrame, names: list[str] | None) -> DataFrame:
     """One row per wanted CSV entry, or one row with `error` set per unreadable archive."""
     wanted = frozenset(names) if names is not None else None
 
+    columns = [f.name for f in ENTRY_SCHEMA.fields]
+
     def expand(batches):
+        rows, held = [], 0
         for batch in batches:
-            rows = []
             for path, mtime, blob in zip(batch["path"], batch["modification_time"], batch["content"]):
                 entries, error = _entries_of(path, mtime, bytes(blob) if blob is not None else b"", wanted)
                 if error is not None:
                     rows.append((path, mtime, None, None, error))
-                else:
-                    rows.extend((path, mtime, entry, text, None) for entry, text in entries)
-            yield pd.DataFrame(rows, columns=[f.name for f in ENTRY_SCHEMA.fields])
+                    continue
+                for entry, text in entries:
+                    rows.append((path, mtime, entry, text, None))
+                    held += len(text)
+                if held >= OUTPUT_CHUNK_CHARS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
 
     return archives.select("path", "modification_time", "content").mapInPandas(expand, ENTRY_SCHEMA)
 
