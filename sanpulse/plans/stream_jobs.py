@@ -7,6 +7,7 @@ same job started again on the same folders resumes from its checkpoint.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,10 +94,15 @@ def run_running_daily(spark: SparkSession, samples_stream: DataFrame, out: str,
     hourly_path, daily_path = f"{out}/hourly", f"{out}/daily"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        streams.append_batch(batch, batch_id, hourly_path, ["day"])
-        streams.refresh_daily(spark, hourly_path, daily_path, batch)
+        # The batch is used three times; keeping it avoids re-running the micro-batch plan.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if batch.isEmpty():
+                return
+            streams.append_batch(batch, batch_id, hourly_path, ["day"])
+            streams.refresh_daily(spark, hourly_path, daily_path, batch)
+        finally:
+            batch.unpersist()
 
     query = hourly.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
     _run(query)

@@ -157,18 +157,24 @@ def latest_times(updates: DataFrame) -> DataFrame:
     return updates.groupBy("device_type", "serial").agg(F.max("latest_ts").alias("latest_ts"))
 
 
-MAX_DAYS_PER_BATCH = 1000
+MAX_PRUNED_DAYS = 1000
 
 
 def refresh_daily(spark: SparkSession, hourly_path: str, daily_path: str, batch: DataFrame) -> None:
     """Recompute the daily rows of the days a batch of hourly rows touched, from every stored hour of those days.
 
-    Stored hours are partitioned by day, and the few days one batch touches
-    are applied as a partition filter, so each refresh reads only those days.
+    Stored hours are partitioned by day. When a batch touches up to 1000
+    days (the usual case: one or two), they are applied as a partition
+    filter, so the refresh reads only those days' folders; a larger batch
+    (a backfill) is restricted with a semi-join on its days instead.
     """
-    days = [r.day for r in batch.select("day").distinct().limit(MAX_DAYS_PER_BATCH + 1).collect()]
-    if len(days) > MAX_DAYS_PER_BATCH:
-        raise ValueError("a micro-batch touched more than 1000 days; lower maxFilesPerTrigger")
-    stored = spark.read.parquet(hourly_path).filter(F.col("day").isin(days)).drop("batch_id", "day")
+    touched = batch.select("day").distinct()
+    days = [r.day for r in touched.limit(MAX_PRUNED_DAYS + 1).collect()]
+    stored = spark.read.parquet(hourly_path)
+    if len(days) <= MAX_PRUNED_DAYS:
+        stored = stored.filter(F.col("day").isin(days))
+    else:
+        stored = stored.join(touched, "day", "left_semi")
+    stored = stored.drop("batch_id", "day")
     daily = rollups.daily_from_hourly(stored)
     daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(daily_path)

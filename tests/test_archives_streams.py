@@ -79,3 +79,11 @@ def test_stream_hourly_equals_batch_on_closed_windows(spark, tables, scratch):
     cols = rollups.ROLLUP_COLUMNS
     assert stream_rows.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert batch.select(*cols).exceptAll(stream_rows.select(*cols)).count() == 0
+
+
+def test_running_daily_is_the_same_with_and_without_day_pruning(spark, tables, scratch, monkeypatch):
+    pruned = spark.read.parquet(stream_jobs.run_running_daily(spark, stream_jobs.sample_stream(spark, tables), f"{scratch}/pruned"))
+    monkeypatch.setattr(streams, "MAX_PRUNED_DAYS", 0)
+    joined = spark.read.parquet(stream_jobs.run_running_daily(spark, stream_jobs.sample_stream(spark, tables), f"{scratch}/joined"))
+    assert pruned.count() > 0
+    assert pruned.exceptAll(joined).count() == 0 and joined.exceptAll(pruned).count() == 0
