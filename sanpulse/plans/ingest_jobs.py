@@ -25,7 +25,7 @@ from sanpulse.sources.tables import aliases, bounded_broadcast, monitored_name_l
 SAMPLE_COLUMNS = ["device_type", "serial", "metric", "component", "ts", "value", "seq"]
 
 
-def _names(spark: SparkSession, tables_dir: str) -> list[str]:
+def _names(spark: SparkSession, tables_dir: str) -> list[str] | DataFrame:
     return monitored_name_list(read_table(spark, tables_dir, "monitor_list"))
 
 
@@ -68,7 +68,7 @@ def export_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- samples
 
 
-def parsed_rows(files: DataFrame, names: list[str] | None) -> DataFrame:
+def parsed_rows(files: DataFrame, names: list[str] | DataFrame | None) -> DataFrame:
     """Data rows of the chosen files, with file facts and arrival `seq`."""
     chosen = exports.select_files(files, names)
     ordered = exports.with_arrival_seq(chosen, ["modification_time", "path"])
@@ -80,7 +80,7 @@ def samples_of_rows(rows: DataFrame) -> DataFrame:
     return exports.typed_cells(rows).select(F.lit("array").alias("device_type"), "serial", "metric", "component", "ts", "value", "seq")
 
 
-def load_export_files(files: DataFrame, names: list[str] | None, out_dir: str) -> dict[str, str]:
+def load_export_files(files: DataFrame, names: list[str] | DataFrame | None, out_dir: str) -> dict[str, str]:
     """Parse export files and append samples by day; quarantine rows whose time does not parse.
 
     The parsed rows are persisted across the two writes so that the files are
@@ -112,7 +112,7 @@ def ingest_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_samples(spark, paths["samples"])
 
 
-def load_export_archives(archives: DataFrame, names: list[str] | None, out_dir: str) -> dict[str, str]:
+def load_export_archives(archives: DataFrame, names: list[str] | DataFrame | None, out_dir: str) -> dict[str, str]:
     """Expand archives in parallel, append the samples of their CSV entries by day, quarantine unreadable ones.
 
     Archives are ordered by (modification_time, path) before expansion and
@@ -120,10 +120,13 @@ def load_export_archives(archives: DataFrame, names: list[str] | None, out_dir:
     and entry name.
     """
     ordered = archives.repartitionByRange("modification_time", "path").sortWithinPartitions("modification_time", "path")
-    entries = zips.expand_archives(ordered, names).withColumn("seq", F.monotonically_increasing_id())
+    listed = None if isinstance(names, DataFrame) else names
+    entries = zips.expand_archives(ordered, listed).withColumn("seq", F.monotonically_increasing_id())
     entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         files = zips.entry_files(entries)
+        if isinstance(names, DataFrame):
+            files = exports.select_files(files, names, F.col("file_name"))
         rows = exports.data_rows(exports.file_facts(files, F.col("file_name")))
         paths = {"samples": f"{out_dir}/samples", "quarantine": f"{out_dir}/quarantine"}
         write_samples(samples_of_rows(rows), paths["samples"])

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from sanpulse.functions import strings, times
 from sanpulse.functions.numbers import parse_value
+from sanpulse.sources.tables import bounded_broadcast
 
 HEADER_MARK = "No."
 
@@ -127,13 +128,20 @@ def bad_time_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def select_files(files: DataFrame, names: list[str] | None, file_name: Column | None = None) -> DataFrame:
-    """CSV files whose base name is one of `names` exactly; every CSV file when names is None."""
+def select_files(files: DataFrame, names: list[str] | DataFrame | None, file_name: Column | None = None) -> DataFrame:
+    """CSV files whose base name is one of `names` exactly; every CSV file when names is None.
+
+    `names` is a list, or a DataFrame with a `file_name` column for long
+    lists (then a semi-join, broadcast when its size allows).
+    """
     name = file_name if file_name is not None else strings.base_name(F.col("path"))
-    is_csv = F.col("path").endswith(".csv")
+    csv = files.filter(F.col("path").endswith(".csv"))
     if names is None:
-        return files.filter(is_csv)
-    return files.filter(is_csv & name.isin(list(names)))
+        return csv
+    if isinstance(names, DataFrame):
+        wanted = bounded_broadcast(names.select(F.col("file_name").alias("_wanted")).distinct(), staged=True)
+        return csv.join(wanted, name == wanted["_wanted"], "left_semi")
+    return csv.filter(name.isin(list(names)))
 
 
 def _data_rows_after_first_header(lines: Column) -> Column:

@@ -24,16 +24,22 @@ def monitored_names(monitor_list: DataFrame) -> DataFrame:
     return monitor_list.filter(F.col("monitored")).select("file_name").distinct()
 
 
-def monitored_name_list(monitor_list: DataFrame) -> list[str]:
-    """The monitored file names as a list.
+MAX_LISTED_NAMES = 10_000
 
-    The monitor list is configuration (a handful of rows), so collecting it
-    lets scans prune files by name; it is checked to stay small.
+
+def monitored_name_list(monitor_list: DataFrame) -> list[str] | DataFrame:
+    """The monitored file names: a sorted list, or the one-column table when the list is long.
+
+    The monitor list is configuration (a handful of rows), so it is normally
+    collected and scans filter file names with `isin`. Beyond 10,000 names
+    the `file_name` DataFrame is returned instead, and file selection becomes
+    a semi-join with it.
     """
-    names = [r.file_name for r in monitored_names(monitor_list).limit(10_001).collect()]
-    if len(names) > 10_000:
-        raise ValueError("monitor list has more than 10,000 names; pass a names DataFrame instead")
-    return sorted(n for n in names if n is not None)
+    names = monitored_names(monitor_list).filter(F.col("file_name").isNotNull())
+    listed = [r.file_name for r in names.limit(MAX_LISTED_NAMES + 1).collect()]
+    if len(listed) > MAX_LISTED_NAMES:
+        return names
+    return sorted(listed)
 
 
 def aliases(monitor_list: DataFrame) -> DataFrame:

@@ -130,3 +130,25 @@ def test_replace_days_equals_one_vendor_at_a_time(spark, scratch):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     daily = got.filter((F.col("check_date") == "2024-03-05") & (F.col("device_type") == "array")).first()
     assert (daily.cols_value_max, daily.cols_value_avg, daily.cols_max_date) == (7.0, 2.0, "10:40")
+
+
+def test_long_monitor_lists_select_the_same_files(spark, tables, scratch, monkeypatch):
+    from sanpulse.sources import tables as table_sources
+
+    monitor = read_table(spark, tables, "monitor_list")
+    listed = table_sources.monitored_name_list(monitor)
+    monkeypatch.setattr(table_sources, "MAX_LISTED_NAMES", 0)
+    as_table = table_sources.monitored_name_list(monitor)
+    assert isinstance(listed, list) and not isinstance(as_table, list)
+    files = read_table(spark, tables, "export_files")
+    by_list = ingest_jobs.samples_of_rows(ingest_jobs.parsed_rows(files, listed)).drop("seq")
+    by_table = ingest_jobs.samples_of_rows(ingest_jobs.parsed_rows(files, as_table)).drop("seq")
+    assert by_list.count() > 0
+    assert by_list.exceptAll(by_table).count() == 0 and by_table.exceptAll(by_list).count() == 0
+    ship_package(spark)
+    archived = read_table(spark, tables, "export_archives")
+    from_list = ingest_jobs.load_export_archives(archived, listed, f"{scratch}/list")
+    from_table = ingest_jobs.load_export_archives(archived, as_table, f"{scratch}/table")
+    a = spark.read.parquet(from_list["samples"]).drop("seq")
+    b = spark.read.parquet(from_table["samples"]).drop("seq")
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
