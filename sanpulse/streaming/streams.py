@@ -102,6 +102,11 @@ def windowed_rollup(values: DataFrame, grain: str) -> DataFrame:
 DEDUP_STATE = "seen array<bigint>"
 
 
+def _first_per_ts(frame: pd.DataFrame) -> pd.DataFrame:
+    """The row with the smallest seq for each ts."""
+    return frame.sort_values("seq", kind="stable").drop_duplicates("ts", keep="first")
+
+
 def _first_arrivals(key, frames, state: GroupState):
     """Emit, per series, each ts once: the row with the smallest seq of the first batch holding it.
 
@@ -113,10 +118,18 @@ def _first_arrivals(key, frames, state: GroupState):
         return
     watermark_us = state.getCurrentWatermarkMs() * 1000
     seen = set(state.get[0]) if state.exists else set()
-    best = None
+    # Each chunk is reduced to its first row per ts; the reduced chunks are
+    # merged whenever they hold twice the rows of the last merge, so a series
+    # with many rows in one batch costs O(n log n), not one re-sort per chunk.
+    parts, held, merged = [], 0, 0
     for frame in frames:
-        chunk = frame.sort_values("seq", kind="stable").drop_duplicates("ts", keep="first")
-        best = chunk if best is None else pd.concat([best, chunk]).sort_values("seq", kind="stable").drop_duplicates("ts", keep="first")
+        chunk = _first_per_ts(frame)
+        parts.append(chunk)
+        held += len(chunk)
+        if held > 2 * max(merged, 10_000):
+            parts = [_first_per_ts(pd.concat(parts))]
+            held = merged = len(parts[0])
+    best = _first_per_ts(pd.concat(parts)) if parts else None
     if best is not None and len(best):
         ts_us = pd.to_datetime(best["ts"]).values.astype("datetime64[us]").astype("int64")
         fresh = (ts_us >= watermark_us) & ~pd.Series(ts_us).isin(seen).values
