@@ -212,7 +212,7 @@ def hourly_rollup_cycle(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
 
     A sample counts when its own time lies in the hour, whatever hour the
     index files it under. Both grains are appended to the hour's day
-    partitions of the rollup table (staged from the stored table); then the
+    partitions of the rollup table (that day staged from the stored table); then the
     daily rows of every vendor the hour touched are recomputed from its
     stored hourly rows of that day, in one partition rewrite. An hour
     without samples changes nothing.
@@ -226,7 +226,9 @@ def hourly_rollup_cycle(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
     fresh.write.parquet(f"{out}/fresh")
     staged = spark.read.parquet(f"{out}/fresh")
     table = f"{out}/rollup_table"
-    rollup_table.create(read_table(spark, tables_dir, "stored_rollups"), table)
+    # Only the hour's day partitions change, so only they are staged.
+    the_day = F.col("ins_date") == F.date_format(start, times.DAY_LABEL_FORMAT)
+    rollup_table.create(read_table(spark, tables_dir, "stored_rollups").filter(the_day), table)
     if not staged.isEmpty():
         rollup_table.append(records.to_store_records(staged), table)
         scope = staged.select(F.date_format("bucket", times.DAY_LABEL_FORMAT).alias("ins_date"), "device_type")
