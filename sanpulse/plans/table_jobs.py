@@ -2,9 +2,11 @@
 
 Queries over `stored_rollups` read it as the mixed 11-column table. Jobs
 whose purpose is a change of the table (upsert, insert of new keys, vendor
-day replacement, backfill) first stage the given table as a day- and
-vendor-partitioned Parquet table in a fresh run folder, apply the change
-with partition-scoped rewrites, and return the table read back.
+day replacement, backfill) never write into the given table: they write the
+new content of the partitions they change to a fresh run folder and return
+the table as it now reads, the untouched stored partitions plus that
+content. Applied in place, `sinks.rollup_table` rewrites the same
+partitions of a table folder.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from sanpulse.functions import times
 from sanpulse.functions.strings import is_sfp
 from sanpulse.operators import merges, records, rollups
 from sanpulse.operators.samples import valued_samples
-from sanpulse.schema import ROLLUP_RECORDS
+from sanpulse.schema import RECORD_COLUMNS, RECORD_KEY, ROLLUP_RECORDS
 from sanpulse.session import new_run_dir
 from sanpulse.sinks import rollup_table
 from sanpulse.sinks.writers import write_partitioned
@@ -48,10 +50,20 @@ def _staged_fresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(ROLLUP_RECORDS).parquet(path)
 
 
-def _staged_table(spark: SparkSession, tables_dir: str) -> str:
-    path = new_run_dir(spark, "rollup-table")
-    rollup_table.create(_stored(spark, tables_dir), path)
-    return path
+def _changed_table(spark: SparkSession, stored: DataFrame, touched: DataFrame | None, content: DataFrame, job: str) -> DataFrame:
+    """Write the new content of the touched partitions and return the table as it now reads.
+
+    The given table is only read: the new content of the (ins_date,
+    device_type) partitions in `touched` is written, partitioned, to a run
+    folder, and the result is the stored rows of every other partition plus
+    that content. With `touched` None the content is appended (no stored
+    row changes). The write is proportional to the change, not the table.
+    """
+    path = new_run_dir(spark, job)
+    rollup_table.create(content, path)
+    written = rollup_table.read_records(spark, path)
+    kept = stored if touched is None else stored.join(touched, rollup_table.PARTITIONS, "left_anti")
+    return kept.select(*RECORD_COLUMNS).unionByName(written)
 
 
 # ------------------------------------------------------------ read-only queries
@@ -108,24 +120,32 @@ def matched_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge fresh hourly records into the stored table, rewriting only the touched day partitions."""
-    path = _staged_table(spark, tables_dir)
-    rollup_table.upsert(spark, path, _staged_fresh(spark, tables_dir))
-    return rollup_table.read_records(spark, path)
+    """Merge fresh hourly records into the stored table, rewriting only the touched partitions.
+
+    Touched partitions are those of the fresh rows and those holding a
+    stored row with a matched key (a row may have been stored in the next
+    day's partition).
+    """
+    stored, fresh = _stored(spark, tables_dir), _staged_fresh(spark, tables_dir)
+    matched = stored.join(fresh.select(*RECORD_KEY).distinct(), RECORD_KEY, "left_semi").select(*rollup_table.PARTITIONS)
+    touched = bounded_broadcast(fresh.select(*rollup_table.PARTITIONS).unionByName(matched).distinct(), staged=True)
+    content = merges.upsert(stored.join(touched, rollup_table.PARTITIONS, "left_semi"), fresh)
+    return _changed_table(spark, stored, touched, content, "upserted-rollups")
 
 
 def insert_missing_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append only fresh hourly records whose key is not stored; stored rows are never rewritten."""
-    path = _staged_table(spark, tables_dir)
-    rollup_table.insert_missing(spark, path, _staged_fresh(spark, tables_dir))
-    return rollup_table.read_records(spark, path)
+    stored = _stored(spark, tables_dir)
+    new_rows = merges.new_rollup_keys(_staged_fresh(spark, tables_dir), stored)
+    return _changed_table(spark, stored, None, new_rows, "inserted-rollups")
 
 
 def replace_vendor_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, device_type: str = DEFAULT_VENDOR) -> DataFrame:
     """Recompute one vendor's daily records of one day from its stored hourly records."""
-    path = _staged_table(spark, tables_dir)
-    rollup_table.replace_vendor_day(spark, path, day, device_type)
-    return rollup_table.read_records(spark, path)
+    stored = _stored(spark, tables_dir)
+    touched = spark.createDataFrame([(day, device_type)], "ins_date string, device_type string")
+    in_scope = stored.filter((F.col("ins_date") == day) & (F.col("device_type") == device_type))
+    return _changed_table(spark, stored, F.broadcast(touched), merges.recompute_daily(in_scope), "replaced-vendor-day")
 
 
 def closed_days(samples: DataFrame, as_of: str) -> DataFrame:
@@ -160,11 +180,10 @@ def daily_backfill(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
     A rerun finds every key stored and inserts nothing.
     """
     rows = daily_backfill_rows(spark, tables_dir, as_of)
-    path = _staged_table(spark, tables_dir)
     staging = new_run_dir(spark, "backfill-rows")
     rows.write.parquet(staging)
     staged = spark.read.parquet(staging)
-    rollup_table.append(records.daily_rows_as_records(staged), path)
+    rollup_table.append(records.daily_rows_as_records(staged), new_run_dir(spark, "backfilled-records"))
     return staged
 
 

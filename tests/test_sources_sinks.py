@@ -152,3 +152,20 @@ def test_long_monitor_lists_select_the_same_files(spark, tables, scratch, monkey
     a = spark.read.parquet(from_list["samples"]).drop("seq")
     b = spark.read.parquet(from_table["samples"]).drop("seq")
     assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_replace_vendor_day_empties_a_day_without_hourly_rows(spark, scratch):
+    from sanpulse.plans import table_jobs
+
+    # Records made up for the test: the array's day holds only a stale daily row.
+    rows = [
+        ("2024-03-05", "2024-03-05", "array", "A1", "MP", "", "P1", 1.0, 1.0, "00:00", "A1-MP"),
+        ("2024-03-05", "2024-03-05 10", "switch", "S1", "MP", "", "P1", 4.0, 3.0, "10:20", "S1-MP"),
+        ("2024-03-06", "2024-03-06", "array", "A1", "MP", "", "P1", 2.0, 2.0, "00:00", "A1-MP"),
+    ]
+    spark.createDataFrame(rows, schema.ROLLUP_RECORDS).write.parquet(f"{scratch}/stored_rollups.parquet")
+    got = table_jobs.replace_vendor_day(spark, scratch, "2024-03-05", "array").collect()
+    assert sorted((r.ins_date, r.check_date, r.device_type) for r in got) == [
+        ("2024-03-05", "2024-03-05 10", "switch"),
+        ("2024-03-06", "2024-03-06", "array"),
+    ]
