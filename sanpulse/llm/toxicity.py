@@ -21,6 +21,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -53,12 +54,29 @@ def stems_of(word: str) -> Iterator[str]:
     yield word
 
 
-def learn_stems(texts: list[str], labels: list[int], least: int = 2, purity: float = 3.0) -> dict[str, float]:
+def without_copies(texts: list[str], labels: list[int]) -> tuple[list[str], list[int]]:
+    """One text of most groups of near copies: copies share their smallest or largest shingle hash. A copied text says nothing new about its words."""
+    seen: set[int] = set()
+    kept = []
+    for text, label in zip(texts, labels, strict=True):
+        words = text.lower().split()
+        hashes = [crc32(" ".join(words[i : i + 3]).encode("utf-8", "replace")) for i in range(max(1, len(words) - 2))]
+        if seen.isdisjoint(ends := {min(hashes), max(hashes)}):
+            kept.append((text, label))
+        seen |= ends
+    return [text for text, _ in kept], [label for _, label in kept]
+
+
+def learn_stems(texts: list[str], labels: list[int], purity: float = 3.0, explained_by: int = 4) -> dict[str, float]:
     """Stems with the log of how much likelier a toxic text holds them.
 
-    Greedy cover: the stem that explains the most toxic texts not yet explained
-    comes next, the longest of equal ones, as long as it is rare enough elsewhere.
+    Greedy cover: the stem that adds most to the explanation of toxic texts
+    comes next, the longest of equal ones, until each text is explained by
+    several stems or no stem is left that is rare enough elsewhere. The more
+    texts there are, the more of them must hold a stem, since chance alone
+    gives some stems a few.
     """
+    least = 2 + sum(labels) // 300
     n = [max(1, labels.count(0)), max(1, labels.count(1))]
     holders: dict[str, list[int]] = defaultdict(list)
     clean: Counter[str] = Counter()
@@ -70,15 +88,18 @@ def learn_stems(texts: list[str], labels: list[int], least: int = 2, purity: flo
         else:
             clean.update(stems)
     odds = {stem: float(np.log((len(rows) + 0.5) / n[1]) - np.log((clean[stem] + 0.5) / n[0])) for stem, rows in holders.items() if len(rows) >= least}
-    pure = {stem: set(holders[stem]) for stem, value in odds.items() if value >= purity and clean[stem] * 20 <= len(holders[stem])}
+    pure = {stem: set(holders[stem]) for stem, value in odds.items() if value >= purity}
     found: dict[str, float] = {}
+    times: Counter[int] = Counter()
     while pure:
-        best = max(pure, key=lambda stem: (len(pure[stem]), odds[stem], len(stem), stem))
+        best = max(pure, key=lambda stem: (len(pure[stem]) * odds[stem], len(stem), stem))
         if len(pure[best]) < least:
             break
         found[best] = odds[best]
-        explained = pure.pop(best)
-        pure = {stem: rest for stem, rows in pure.items() if (rest := rows - explained)}
+        times.update(pure[best])
+        full = {at for at in pure[best] if times[at] >= explained_by}
+        root = best.rstrip("*")
+        pure = {stem: rest for stem, rows in pure.items() if not (stem.startswith(root) or root.startswith(stem.rstrip("*"))) and len(rest := rows - full if full else rows) >= least}
     return found
 
 
@@ -123,7 +144,7 @@ def fit_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
     if len(set(labels)) < 2:
         share = (sum(labels) + 1) / (len(labels) + 2)
         return ToxicityModel({}, np.array([0, 0, 0, 0, np.log(share / (1 - share))]))
-    model = ToxicityModel(learn_stems(texts, labels), np.zeros(5))
+    model = ToxicityModel(learn_stems(*without_copies(texts, labels)), np.zeros(5))
     model.weight = fit_logistic(np.array([model.readings(text) for text in texts]), np.array(labels), ridge=0.1)
     return model
 
