@@ -51,7 +51,18 @@ def unpacked_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
 
 
-def joined_texts(texts: list[str | None], before: bytes = b"", after: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all texts in one array, and where each begins (with the end as last entry)."""
-    parts = [before + (text or "").encode("utf-8", "replace") + after for text in texts]
+def utf8(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "replace")
+
+
+def joined(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all parts in one array, and where each begins (with the end as last entry)."""
     return np.frombuffer(b"".join(parts), np.uint8), np.r_[0, np.cumsum([len(part) for part in parts], dtype=np.int64)]
+
+
+def by_bucket(keys: np.ndarray, buckets: int) -> list[tuple[int, np.ndarray]]:
+    """Positions of the keys in each bucket that has any, in their given order."""
+    own = (keys % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(own, kind="stable")
+    cuts = np.searchsorted(own[order], np.arange(buckets + 1))
+    return [(b, order[cuts[b] : cuts[b + 1]]) for b in range(buckets) if cuts[b + 1] > cuts[b]]

@@ -23,15 +23,13 @@ text that is kept then drops the rest of that character.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanpulse.llm.blocks import in_blocks, joined_texts, packed, packed_sorted, unpacked, unpacked_sorted
+from sanpulse.llm.blocks import by_bucket, in_blocks, joined, packed, packed_sorted, unpacked, unpacked_sorted, utf8
 from sanpulse.llm.common import python_ready, read_table
 
 WINDOW = 50
@@ -61,7 +59,7 @@ class Stretches:
     """The runs of neighbouring windows with one name in a block of documents."""
 
     def __init__(self, texts: list[str | None], ids: np.ndarray) -> None:
-        self.data, self.begins = joined_texts(texts)
+        self.data, self.begins = joined([utf8(text) for text in texts])
         names = window_names(self.data)
         doc = np.repeat(np.arange(len(texts)), np.diff(self.begins))[: len(names)]
         inside = np.arange(len(names)) + WINDOW <= self.begins[doc + 1]
@@ -166,20 +164,12 @@ ASKED_SQL = "bucket int, block int, names binary, more binary, sizes binary, tex
 ANSWER_SQL = "block int, bucket int, kind string, data binary"
 
 
-def _by_bucket(names: np.ndarray, buckets: int) -> list[tuple[int, np.ndarray]]:
-    """Positions of the names in each bucket that has any."""
-    own = (names % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(own, kind="stable")
-    cuts = np.searchsorted(own[order], np.arange(buckets + 1))
-    return [(b, order[cuts[b] : cuts[b + 1]]) for b in range(buckets) if cuts[b + 1] > cuts[b]]
-
-
 def _shared_names(stretches: Stretches, answers: pa.Table, buckets: int) -> np.ndarray:
     """The block's names that other documents have too, from the answers to the first lookup."""
     names, _ = stretches.keys()
     told = {b: data for b, kind, data in zip(*(answers[c].to_pylist() for c in ("bucket", "kind", "data")), strict=True) if kind == "names"}
     keep = [np.zeros(0, np.uint64)]
-    for bucket, at in _by_bucket(names, buckets):
+    for bucket, at in by_bucket(names, buckets):
         if bucket in told:
             keep.append(names[at][np.unpackbits(np.frombuffer(told[bucket], np.uint8), count=len(at)).astype(bool)])
     return np.concatenate(keep)
@@ -191,7 +181,7 @@ def repeated_windows(docs: DataFrame, buckets: int) -> DataFrame:
     def ask_names(table: pa.Table) -> pa.Table:
         names, several = Stretches(table["text"].to_pylist(), _ids(table)).keys()
         block = table["block"][0].as_py()
-        return _told([{"bucket": b, "block": block, "names": packed_sorted(names[at]), "more": np.packbits(several[at]).tobytes()} for b, at in _by_bucket(names, buckets)], ASKED)
+        return _told([{"bucket": b, "block": block, "names": packed_sorted(names[at]), "more": np.packbits(several[at]).tobytes()} for b, at in by_bucket(names, buckets)], ASKED)
 
     def answer_names(table: pa.Table) -> pa.Table:
         asked = [(row["block"], unpacked_sorted(row["names"]), row["more"]) for row in table.select(["block", "names", "more"]).to_pylist()]
@@ -213,7 +203,7 @@ def repeated_windows(docs: DataFrame, buckets: int) -> DataFrame:
                 first[text] = id_
         names = np.array([name for name, _ in distinct], np.uint64)
         block, rows = table["block"][0].as_py(), []
-        for bucket, own in _by_bucket(names, buckets):
+        for bucket, own in by_bucket(names, buckets):
             pieces = [distinct[i][1] for i in own.tolist()]
             rows.append({"bucket": bucket, "block": block, "names": packed_sorted(names[own]), "more": packed(np.array([first[p] for p in pieces], np.int64)), "sizes": packed(np.array([len(p) for p in pieces], np.uint8)), "texts": zstandard.ZstdCompressor(level=3).compress(b"".join(pieces))})
         return _told(rows, ASKED)
@@ -263,7 +253,7 @@ def covered_bytes(stretches: Stretches, answers: pa.Table, buckets: int) -> np.n
     told = {b: data for b, kind, data in zip(*(answers[c].to_pylist() for c in ("bucket", "kind", "data")), strict=True) if kind == "firsts"}
     place: dict[bytes, int] = {}
     firsts, base = [np.zeros(0, np.int64)], 0
-    for bucket, own in _by_bucket(np.array([name for name, _ in distinct], np.uint64), buckets):
+    for bucket, own in by_bucket(np.array([name for name, _ in distinct], np.uint64), buckets):
         for i in own.tolist():
             place[distinct[i][1]] = base
             base += len(distinct[i][1]) - WINDOW + 1

@@ -135,10 +135,11 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_b
     rows that repeat both id and text stay or go together.
     """
     marks = near_duplicates(docs, shingle_words, most_bits)
-    stays = marks.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.min("text_hash").alias("stay"))
-    gone = marks.join(stays, marks["component_id"].eqNullSafe(stays["component_id"])).filter(~(marks["doc_id"].eqNullSafe(marks["component_id"]) & (F.col("text_hash") == F.col("stay"))))
+    own = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    stays = marks.filter(own).groupBy(F.col("component_id").alias("group_id")).agg(F.min("text_hash").alias("stay"))
+    gone = marks.join(stays, F.col("component_id").eqNullSafe(F.col("group_id"))).filter(~(own & (F.col("text_hash") == F.col("stay"))))
     id_, hash_ = spare(docs.columns, "gone_id"), spare(docs.columns, "gone_hash")
-    gone = gone.select(marks["doc_id"].alias(id_), F.col("text_hash").alias(hash_)).distinct()
+    gone = gone.select(F.col("doc_id").alias(id_), F.col("text_hash").alias(hash_)).distinct()
     return docs.join(gone, docs["doc_id"].eqNullSafe(gone[id_]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == gone[hash_]), "left_anti")
 
 
