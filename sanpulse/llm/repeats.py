@@ -99,24 +99,27 @@ class RunLengthIndex:
         self.ends = np.cumsum(lengths + 1) - 1
         data[self.ends] = 0
         self.data, self.lengths, n = data, lengths, len(data)
-        # Ranks of the suffixes by their first 7, 14, 28, 56 and 112 letters; a text's end sorts before every letter, ties by text.
-        padded = np.r_[data, np.zeros(8, np.int64)]
+        # Ranks of the suffixes by their first 7, 21, 63 and 189 letters; a text's end sorts before every letter, ties by text.
         left = np.repeat(self.ends, lengths + 1) - np.arange(n)
+        later = lambda values, by: np.where(left > by, np.r_[values[by:], np.zeros(min(by, n), np.int64)][:n], 0)
         code = np.zeros(n, np.int64)
         for i in range(7):
-            code = (code << 9) | np.where(left > i, padded[i : i + n], 0)
+            code = (code << 9) | later(data, i)
         width, by_width = 7, {}
         while True:
-            order = np.argsort(code, kind="stable")
-            ordered = code[order]
+            order = np.argsort(code)
             rank = np.empty(n, np.int64)
-            rank[order] = np.cumsum(np.r_[0, ordered[1:] != ordered[:-1]])
+            rank[order] = np.cumsum(np.diff(code[order], prepend=-1) != 0)
             by_width[width] = rank
             if width > MOST_WINDOWS + WINDOW - 1:
                 break
-            following = np.where(left > width, np.r_[rank[width:], np.zeros(min(width, n), np.int64)][:n] + 1, 0)
-            code = rank * (n + 2) + following
-            width *= 2
+            if n < 1 << 21:
+                code = (rank << 42) | (later(rank, width) << 21) | later(rank, 2 * width)
+            else:
+                code = rank * (n + 1) + later(rank, width)
+                code = np.unique(code, return_inverse=True)[1] * (n + 1) + later(rank, 2 * width)
+            width *= 3
+        order = np.argsort(rank * n + np.arange(n))
         before = np.where(np.r_[True, data[:-1] == 0], 0, np.r_[0, data[:-1]])[order]
         heads = np.flatnonzero(np.r_[True, before[1:] != before[:-1]])
         letters, sizes = before[heads], np.diff(np.r_[heads, n])
@@ -126,10 +129,10 @@ class RunLengthIndex:
         # Where the suffixes go that one more letter in front of a run's suffixes makes.
         totals = np.cumsum(sizes[by_letter]) - sizes[by_letter]
         self.run_to = totals - totals[np.searchsorted(letters[by_letter], letters[by_letter])] + np.searchsorted(np.sort(data), letters[by_letter]) - heads[by_letter]
-        half = by_width[28]
-        second = np.r_[half[WINDOW - 28 :], np.zeros(min(n, WINDOW - 28), np.int64)][:n]
-        a, b, long_ = half[order], second[order], left[order] >= WINDOW
-        self.samples_at = np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]) | ~long_[1:] | ~long_[:-1]])
+        # Suffixes share 50 letters if they share 21 at the places 0, 21 and 29.
+        ranks = [later(by_width[21], by)[order] for by in (0, 21, 29)]
+        long_ = left[order] >= WINDOW
+        self.samples_at = np.flatnonzero(np.r_[True, np.logical_or.reduce([r[1:] != r[:-1] for r in ranks]) | ~long_[1:] | ~long_[:-1]])
         self.samples = np.minimum.reduceat(np.repeat(ids, lengths + 1)[order], self.samples_at)
 
     def first_documents(self) -> np.ndarray:
@@ -175,75 +178,88 @@ def _shared_names(stretches: Stretches, answers: pa.Table, buckets: int) -> np.n
     return np.concatenate(keep)
 
 
+def ask_names(table: pa.Table, buckets: int) -> pa.Table:
+    """A block's distinct names, and which of them several of its documents have."""
+    names, several = Stretches(table["text"].to_pylist(), _ids(table)).keys()
+    block = table["block"][0].as_py()
+    return _told([{"bucket": b, "block": block, "names": packed_sorted(names[at]), "more": np.packbits(several[at]).tobytes()} for b, at in by_bucket(names, buckets)], ASKED)
+
+
+def answer_names(table: pa.Table) -> pa.Table:
+    """For each block which of its names are shared by documents, be it within a block or across blocks."""
+    asked = [unpacked_sorted(data) for data in table["names"].to_pylist()]
+    several = np.concatenate([np.unpackbits(np.frombuffer(more, np.uint8), count=len(names)) for more, names in zip(table["more"].to_pylist(), asked, strict=True)])
+    every = np.concatenate(asked)
+    order = np.argsort(every)
+    first = np.flatnonzero(np.r_[True, np.diff(every[order]) > 0])
+    sizes = np.diff(np.r_[first, len(every)])
+    shared = np.empty(len(every), bool)
+    shared[order] = np.repeat((sizes > 1) | (np.maximum.reduceat(several[order], first) > 0), sizes)
+    bucket, cuts = table["bucket"][0].as_py(), np.cumsum([len(names) for names in asked])[:-1]
+    return _told([{"block": block, "bucket": bucket, "kind": "names", "data": np.packbits(own).tobytes()} for block, own in zip(table["block"].to_pylist(), np.split(shared, cuts), strict=True)], ANSWER)
+
+
+def ask_texts(table: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
+    """A block's distinct stretches under shared names, each with the first document of the block that has it."""
+    if not len(table):
+        return _told([], ASKED)
+    stretches = Stretches(table["text"].to_pylist(), _ids(table))
+    at, texts, distinct = stretches.shared(_shared_names(stretches, answers, buckets))
+    first: dict[bytes, int] = {}
+    for text, id_ in zip(texts, stretches.id[at].tolist(), strict=True):
+        if first.get(text, NO_ID) >= id_:
+            first[text] = id_
+    names = np.array([name for name, _ in distinct], np.uint64)
+    block, rows = table["block"][0].as_py(), []
+    for bucket, own in by_bucket(names, buckets):
+        pieces = [distinct[i][1] for i in own.tolist()]
+        rows.append({"bucket": bucket, "block": block, "names": packed_sorted(names[own]), "more": packed(np.array([first[p] for p in pieces], np.int64)), "sizes": packed(np.array([len(p) for p in pieces], np.uint8)), "texts": zstandard.ZstdCompressor(level=3).compress(b"".join(pieces))})
+    return _told(rows, ASKED)
+
+
+def answer_texts(table: pa.Table) -> pa.Table:
+    """For each block the first document of every window in its stretches."""
+    number: dict[bytes, int] = {}
+    ids, names, asked = [], [], []
+    for row in table.to_pylist():
+        ends = np.cumsum(unpacked(row["sizes"], np.uint8), dtype=np.int64).tolist()
+        raw = zstandard.ZstdDecompressor().decompress(row["texts"])
+        pieces = [raw[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+        asked.append(np.fromiter((number.setdefault(piece, len(number)) for piece in pieces), np.int64, len(pieces)))
+        ids.append(unpacked(row["more"], np.int64))
+        names.append(unpacked_sorted(row["names"]))
+    every = np.concatenate(asked)
+    first = np.full(len(number), NO_ID)
+    np.minimum.at(first, every, np.concatenate(ids))
+    name = np.empty(len(number), np.uint64)
+    name[every] = np.concatenate(names)
+    texts = list(number)
+    windows = np.fromiter(map(len, texts), np.int64, len(texts)) - WINDOW + 1
+    begins = np.cumsum(windows) - windows
+    found = np.repeat(first, windows)
+    # Stretches of one name are indexed together; a stretch that is alone under its name has no others to meet.
+    order = np.argsort(name, kind="stable")
+    starts = np.flatnonzero(np.r_[True, np.diff(name[order]) > 0])
+    sizes = np.diff(np.r_[starts, len(order)])
+    order, group = order[np.repeat(sizes > 1, sizes)], np.repeat(np.arange(len(sizes)), sizes)[np.repeat(sizes > 1, sizes)]
+    filled = np.cumsum(windows[order] + WINDOW) // INDEX_BYTES
+    cuts = np.flatnonzero(np.diff(filled, prepend=0) > 0)
+    cuts = np.unique(np.searchsorted(group, group[cuts])) if len(cuts) else cuts
+    for part in np.split(order, cuts):
+        if len(part):
+            nth = np.arange(windows[part].sum()) - np.repeat(np.cumsum(windows[part]) - windows[part], windows[part])
+            found[np.repeat(begins[part], windows[part]) + nth] = RunLengthIndex([texts[i] for i in part.tolist()], first[part]).first_documents()
+    bucket, rows = table["bucket"][0].as_py(), []
+    for block, own in zip(table["block"].to_pylist(), asked, strict=True):
+        nth = np.arange(windows[own].sum()) - np.repeat(np.cumsum(windows[own]) - windows[own], windows[own])
+        rows.append({"block": block, "bucket": bucket, "kind": "firsts", "data": packed(found[np.repeat(begins[own], windows[own]) + nth])})
+    return _told(rows, ANSWER)
+
+
 def repeated_windows(docs: DataFrame, buckets: int) -> DataFrame:
     """What the blocks need to know: which names are shared, and the first document of every window under them."""
-
-    def ask_names(table: pa.Table) -> pa.Table:
-        names, several = Stretches(table["text"].to_pylist(), _ids(table)).keys()
-        block = table["block"][0].as_py()
-        return _told([{"bucket": b, "block": block, "names": packed_sorted(names[at]), "more": np.packbits(several[at]).tobytes()} for b, at in by_bucket(names, buckets)], ASKED)
-
-    def answer_names(table: pa.Table) -> pa.Table:
-        asked = [(row["block"], unpacked_sorted(row["names"]), row["more"]) for row in table.select(["block", "names", "more"]).to_pylist()]
-        every = np.concatenate([names for _, names, _ in asked])
-        several = np.concatenate([np.unpackbits(np.frombuffer(more, np.uint8), count=len(names)).astype(bool) for _, names, more in asked])
-        ordered = np.sort(every)
-        shared = np.unique(np.r_[ordered[1:][ordered[1:] == ordered[:-1]], every[several]])
-        bucket = table["bucket"][0].as_py()
-        return _told([{"block": block, "bucket": bucket, "kind": "names", "data": np.packbits(np.isin(names, shared)).tobytes()} for block, names, _ in asked], ANSWER)
-
-    def ask_texts(table: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(table):
-            return _told([], ASKED)
-        stretches = Stretches(table["text"].to_pylist(), _ids(table))
-        at, texts, distinct = stretches.shared(_shared_names(stretches, answers, buckets))
-        first: dict[bytes, int] = {}
-        for text, id_ in zip(texts, stretches.id[at].tolist(), strict=True):
-            if first.get(text, NO_ID) >= id_:
-                first[text] = id_
-        names = np.array([name for name, _ in distinct], np.uint64)
-        block, rows = table["block"][0].as_py(), []
-        for bucket, own in by_bucket(names, buckets):
-            pieces = [distinct[i][1] for i in own.tolist()]
-            rows.append({"bucket": bucket, "block": block, "names": packed_sorted(names[own]), "more": packed(np.array([first[p] for p in pieces], np.int64)), "sizes": packed(np.array([len(p) for p in pieces], np.uint8)), "texts": zstandard.ZstdCompressor(level=3).compress(b"".join(pieces))})
-        return _told(rows, ASKED)
-
-    def answer_texts(table: pa.Table) -> pa.Table:
-        pieces: dict[tuple[int, bytes], int] = {}
-        ids: list[int] = []
-        asked = []
-        for row in table.to_pylist():
-            ends = np.cumsum(unpacked(row["sizes"], np.uint8), dtype=np.int64).tolist()
-            raw = zstandard.ZstdDecompressor().decompress(row["texts"])
-            own = []
-            for name, a, b, id_ in zip(unpacked_sorted(row["names"]).tolist(), [0, *ends], ends, unpacked(row["more"], np.int64).tolist(), strict=False):
-                i = pieces.setdefault((name, raw[a:b]), len(ids))
-                if i == len(ids):
-                    ids.append(id_)
-                elif id_ < ids[i]:
-                    ids[i] = id_
-                own.append(i)
-            asked.append((row["block"], np.array(own)))
-        # Stretches of one name are indexed together; an index takes as many names as fit.
-        order = sorted(range(len(ids)), key=list(pieces).__getitem__)
-        keys, first = list(pieces), np.array(ids, np.int64)
-        found: list[np.ndarray] = [np.zeros(0, np.int64)] * len(ids)
-        start, size = 0, 0
-        for at in range(len(order) + 1):
-            if at == len(order) or (size > INDEX_BYTES and keys[order[at]][0] != keys[order[at - 1]][0]):
-                part = order[start:at]
-                texts = [keys[i][1] for i in part]
-                cuts = np.cumsum([len(text) - WINDOW + 1 for text in texts])[:-1]
-                for i, firsts in zip(part, np.split(RunLengthIndex(texts, first[part]).first_documents(), cuts), strict=True):
-                    found[i] = firsts
-                start, size = at, 0
-            if at < len(order):
-                size += len(keys[order[at]][1])
-        bucket = table["bucket"][0].as_py()
-        return _told([{"block": block, "bucket": bucket, "kind": "firsts", "data": packed(np.concatenate([found[i] for i in own.tolist()]))} for block, own in asked], ANSWER)
-
-    names = docs.groupBy("block").applyInArrow(ask_names, ASKED_SQL).groupBy("bucket").applyInArrow(answer_names, ANSWER_SQL)
-    texts = docs.groupBy("block").cogroup(names.groupBy("block")).applyInArrow(ask_texts, ASKED_SQL)
+    names = docs.groupBy("block").applyInArrow(lambda table: ask_names(table, buckets), ASKED_SQL).groupBy("bucket").applyInArrow(answer_names, ANSWER_SQL)
+    texts = docs.groupBy("block").cogroup(names.groupBy("block")).applyInArrow(lambda table, answers: ask_texts(table, answers, buckets), ASKED_SQL)
     return names.unionAll(texts.groupBy("bucket").applyInArrow(answer_texts, ANSWER_SQL))
 
 
@@ -296,7 +312,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 def shorten_documents(docs: DataFrame) -> DataFrame:
     """The documents with their own columns and without repeated passages; n_chars, where there is one, follows the text."""
     found = without_repeats(docs.select("doc_id", "text", *(name for name in docs.columns if name not in ("doc_id", "text"))))
-    found = found.withColumn("text", F.when(F.col("n_removed") > 0, F.decode(F.col("kept"), F.lit("UTF-8"))).otherwise(F.col("text")))
+    found = found.withColumn("text", F.when(F.col("n_removed") > 0, F.decode("kept", "UTF-8")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return found.select(*docs.columns)
