@@ -81,8 +81,8 @@ def sentinel_match(value: Column, sentinels=(NO_IO_SENTINEL,)) -> Column:
 
 
 def shortest_decimal(value: Column) -> Column:
-    """A double read as the shortest decimal that prints it (its string form)."""
-    return value.cast("string").try_cast("decimal(38,10)")
+    """A double read as the shortest decimal that prints it (its string form); 20 places hold every digit that decides a rounding to 2."""
+    return value.cast("string").try_cast("decimal(38,20)")
 
 
 def double_to_2dp_text(value: Column) -> Column:

@@ -29,9 +29,15 @@ def _lowest(low_peak: bool) -> Column:
     return is_sfp(F.col("metric")) if low_peak else F.lit(False)
 
 
+def _buckets(rows: DataFrame, time: str, grain: str) -> list[Column | str]:
+    """Grouping columns of a grain's buckets. The hour joins them where rows are dealt out by it, which spares a shuffle."""
+    own = ["hour"] if "hour" in rows.columns and grain != "day" else []
+    return [*SERIES, *own, bucket_of(F.col(time), grain).alias("bucket")]
+
+
 def partial_rollup(samples: DataFrame, grain: str, low_peak: bool = False) -> DataFrame:
     """Per series and bucket: n, exact total and the packed peak key."""
-    return samples.groupBy(*SERIES, bucket_of(F.col("ts"), grain).alias("bucket")).agg(
+    return samples.groupBy(*_buckets(samples, "ts", grain)).agg(
         F.count("value").alias("n"),
         F.sum("value").cast(TOTAL_TYPE).alias("total"),
         F.max(peak_key(F.col("value"), F.col("ts"), _lowest(low_peak))).alias("peak_key"),
@@ -40,7 +46,7 @@ def partial_rollup(samples: DataFrame, grain: str, low_peak: bool = False) -> Da
 
 def coarsen(partials: DataFrame, grain: str) -> DataFrame:
     """Merge partials into a coarser grain; exact because every part is mergeable."""
-    return partials.groupBy(*SERIES, bucket_of(F.col("bucket"), grain).alias("bucket")).agg(
+    return partials.groupBy(*_buckets(partials, "bucket", grain)).agg(
         F.sum("n").alias("n"),
         F.sum("total").cast(TOTAL_TYPE).alias("total"),
         F.max("peak_key").alias("peak_key"),
@@ -139,7 +145,7 @@ def extreme_samples(samples: DataFrame, grain: str = "hour") -> DataFrame:
     """
     high = peak_key(F.col("value"), F.col("ts"), False)
     low = peak_key(F.col("value"), F.col("ts"), True)
-    grouped = samples.groupBy(*SERIES, bucket_of(F.col("ts"), grain).alias("bucket")).agg(
+    grouped = samples.groupBy(*_buckets(samples, "ts", grain)).agg(
         F.max(high).alias("_hi"),
         F.max_by("seq", high).alias("_hi_seq"),
         F.max(low).alias("_lo"),
@@ -168,7 +174,8 @@ def collect_points(samples: DataFrame) -> DataFrame:
     A series-hour holds at most one point per distinct time, so each list is
     bounded by the sampling resolution.
     """
-    return samples.groupBy(*SERIES, bucket_of(F.col("ts"), "hour").alias("hour")).agg(
+    dealt = samples if "hour" in samples.columns else samples.withColumn("hour", bucket_of(F.col("ts"), "hour"))
+    return dealt.groupBy(*SERIES, "hour").agg(
         F.count("value").alias("n"),
         F.sort_array(F.collect_list(F.struct("ts", "value")), asc=False).alias("points"),
     )

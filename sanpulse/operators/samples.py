@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sanpulse.functions.numbers import parse_value, value_problem
+from sanpulse.functions.times import bucket_of
 from sanpulse.schema import SERIES
 
 SAMPLE_KEY = SERIES + ["ts"]
@@ -38,12 +39,17 @@ def dedup_last_write(perf: DataFrame) -> DataFrame:
 
 
 def last_write_values(perf: DataFrame) -> DataFrame:
-    """Typed samples after last-write dedup: K, ts, value decimal(18,4) or NULL, seq.
+    """Typed samples after last-write dedup: K, hour, ts, value decimal(18,4) or NULL, seq.
+
+    Rows are dealt out by series and clock hour, which holds a bounded number
+    of samples. Dedup and every rollup up to the hour then find their rows in
+    place, so the samples are shuffled once.
 
     The number rule is applied before the aggregate so that its buffer is a
     fixed-width (decimal, bigint) pair and the plan stays a hash aggregate.
     """
-    return perf.groupBy(*SAMPLE_KEY).agg(
+    dealt = perf.withColumn("hour", bucket_of(F.col("ts"), "hour")).select(*SERIES, "hour", "ts", "value", "seq").repartition(*SERIES, "hour")
+    return dealt.groupBy(*SERIES, "hour", "ts").agg(
         F.max_by(parse_value(F.col("value")), "seq").alias("value"),
         F.max("seq").alias("seq"),
     )

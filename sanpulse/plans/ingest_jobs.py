@@ -120,13 +120,12 @@ def load_export_archives(archives: DataFrame, names: list[str] | DataFrame | Non
     and entry name.
     """
     ordered = archives.repartitionByRange("modification_time", "path").sortWithinPartitions("modification_time", "path")
-    listed = None if isinstance(names, DataFrame) else names
+    # Only listed entries are unpacked, however the list is given, so damage elsewhere in an archive never matters.
+    listed = [row.file_name for row in names.toLocalIterator()] if isinstance(names, DataFrame) else names
     entries = zips.expand_archives(ordered, listed).withColumn("seq", F.monotonically_increasing_id())
     entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         files = zips.entry_files(entries)
-        if isinstance(names, DataFrame):
-            files = exports.select_files(files, names, F.col("file_name"))
         rows = exports.data_rows(exports.file_facts(files, F.col("file_name")))
         paths = {"samples": f"{out_dir}/samples", "quarantine": f"{out_dir}/quarantine"}
         write_samples(samples_of_rows(rows), paths["samples"])

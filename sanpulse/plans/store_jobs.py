@@ -21,7 +21,7 @@ from sanpulse.session import new_run_dir
 from sanpulse.sinks import rollup_table
 from sanpulse.sinks.writers import write_bulk_text, write_rollups
 from sanpulse.sources import exports, stores
-from sanpulse.sources.tables import aliases, bounded_broadcast, monitored_name_list, read_table
+from sanpulse.sources.tables import aliases, bounded_broadcast, monitored_name_list, read_table, read_written
 
 DEFAULT_AS_OF = "2026-03-06 00:00:00"
 IDLE_TTL = "2 days"
@@ -97,7 +97,7 @@ def drain_rows(series: DataFrame) -> DataFrame:
         F.col("metric").alias("flag_nm"),
         F.col("component").alias("cols_nm"),
         F.col("v").alias("cols_value"),
-        F.to_date(F.substring("t", 1, 10)).alias("day"),
+        times.parse_time(F.substring("t", 1, 10), times.DAY_LABEL_FORMAT).cast("date").alias("day"),
     )
 
 
@@ -144,12 +144,14 @@ def series_store_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def series_store_load(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Load every export CSV file into the per-series store, dropping series idle for two days before as_of."""
-    store = expire_idle(series_store_rows(spark, tables_dir), as_of)
+def series_store_load(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Load every export CSV file into the per-series store; with as_of, series idle for two days before it are dropped."""
+    store = series_store_rows(spark, tables_dir)
+    if as_of is not None:
+        store = expire_idle(store, as_of)
     out = new_run_dir(spark, "series-store")
     store.write.parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(store.schema).parquet(out)
 
 
 def snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +206,7 @@ def snapshot_rollup_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = snapshot_rollups(snapshot_values(read_table(spark, tables_dir, "device_snapshots")))
     out = new_run_dir(spark, "snapshot-backfill")
     write_rollups(rows, f"{out}/rollups")
-    return spark.read.parquet(f"{out}/rollups").select(*ROLLUP_OUT)
+    return read_written(spark, f"{out}/rollups", rows.schema).select(*ROLLUP_OUT)
 
 
 def hourly_rollup_cycle(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -219,7 +221,9 @@ def hourly_rollup_cycle(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
     """
     end = times.hour_start(as_of)
     start = end - F.expr("INTERVAL 1 HOUR")
-    snapshots = read_table(spark, tables_dir, "device_snapshots")
+    # Keys start with the time, so the hour is cut out of the store while it is read.
+    first, last = (F.date_format(t, times.STORE_TIME_FORMAT) for t in (start, end))
+    snapshots = read_table(spark, tables_dir, "device_snapshots").filter((F.col("snap_key") >= first) & (F.col("snap_key") < last))
     values = snapshot_values(snapshots).filter((F.col("ts") >= start) & (F.col("ts") < end))
     fresh = snapshot_rollups(values)
     out = new_run_dir(spark, "hourly-cycle")

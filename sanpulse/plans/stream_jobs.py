@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanpulse.functions import times
-from sanpulse.schema import EXPORT_FILES, PERF_SAMPLES, SERIES
-from sanpulse.session import new_run_dir, ship_package
-from sanpulse.sources.tables import monitored_name_list, read_table
+from sanpulse.operators.rollups import daily_from_hourly
+from sanpulse.schema import EXPORT_FILES, PERF_SAMPLES, SAMPLES, SERIES
+from sanpulse.session import new_run_dir
+from sanpulse.sources.tables import monitored_name_list, read_table, read_written
 from sanpulse.streaming import streams
 
 ROLLUP_COLUMNS = SERIES + ["bucket", "n", "total", "avg", "peak", "peak_ts"]
@@ -43,54 +44,56 @@ def run_export_ingest(spark: SparkSession, files_stream: DataFrame, names: list[
     return f"{out}/samples"
 
 
-def stream_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_export_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Ingest export files as a stream; processed files are tracked in the checkpoint."""
     names = monitored_name_list(read_table(spark, tables_dir, "monitor_list"))
     files = streams.file_table_stream(spark, _table_glob(tables_dir, "export_files"), EXPORT_FILES)
-    out = new_run_dir(spark, "stream-ingest")
-    path = run_export_ingest(spark, files, names, out)
-    return spark.read.parquet(path).select("device_type", "serial", "metric", "component", "ts", "value")
+    path = run_export_ingest(spark, files, names, out or new_run_dir(spark, "stream-ingest"))
+    return read_written(spark, path, SAMPLES).select("device_type", "serial", "metric", "component", "ts", "value")
 
 
-def run_dedup(samples_stream: DataFrame, out: str, delay: str = streams.DEFAULT_DELAY) -> str:
-    first = streams.stream_first_arrivals(samples_stream, delay).withColumn("day", times.utc_day(F.col("ts")))
-    _run(streams.start_file_sink(first, f"{out}/samples", f"{out}/checkpoint"))
-    return f"{out}/samples"
+def run_dedup(samples_stream: DataFrame, out: str) -> str:
+    """Store the first arrival of every series and time under `<out>/samples`, by day and batch."""
+    path = f"{out}/samples"
+    write = samples_stream.writeStream.foreachBatch(lambda batch, batch_id: streams.store_first_arrivals(batch, batch_id, path))
+    _run(write.option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    return path
 
 
-def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Remove repeats of overlapping pulls in a stream; dedup state is bounded by the watermark."""
-    ship_package(spark)
-    out = new_run_dir(spark, "stream-dedup")
-    path = run_dedup(sample_stream(spark, tables_dir), out)
-    return spark.read.schema(PERF_SAMPLES).parquet(path).select(*[f.name for f in PERF_SAMPLES.fields])
+def stream_dedup(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Remove repeats of overlapping pulls in a stream; the stored days tell which times are known."""
+    path = run_dedup(sample_stream(spark, tables_dir), out or new_run_dir(spark, "stream-dedup"))
+    return read_written(spark, path, PERF_SAMPLES).select(*[f.name for f in PERF_SAMPLES.fields])
 
 
-def run_windowed_rollup(samples_stream: DataFrame, grain: str, out: str, delay: str = streams.DEFAULT_DELAY) -> str:
+def closed_windows(samples_stream: DataFrame, grain: str, delay: str = streams.DEFAULT_DELAY) -> DataFrame:
+    """Rollup rows of the windows that the watermark has passed, with their day."""
     rows = streams.windowed_rollup(streams.first_arrival_values(samples_stream, delay), grain)
-    with_day = rows.withColumn("day", times.utc_day(F.col("bucket")))
-    _run(streams.start_file_sink(with_day, f"{out}/rollups", f"{out}/checkpoint"))
+    return rows.withColumn("day", times.utc_day(F.col("bucket")))
+
+
+def run_windowed_rollup(samples_stream: DataFrame, grain: str, out: str, delay: str = streams.DEFAULT_DELAY) -> str:
+    _run(streams.start_file_sink(closed_windows(samples_stream, grain, delay), f"{out}/rollups", f"{out}/checkpoint"))
     return f"{out}/rollups"
 
 
-def stream_rollup_10min(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_rollup_10min(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """10-minute rollups emitted once each window closes under the watermark."""
-    out = new_run_dir(spark, "stream-10min")
-    path = run_windowed_rollup(sample_stream(spark, tables_dir), "10min", out)
-    return spark.read.parquet(path).select(*ROLLUP_COLUMNS)
+    samples = sample_stream(spark, tables_dir)
+    path = run_windowed_rollup(samples, "10min", out or new_run_dir(spark, "stream-10min"))
+    return read_written(spark, path, closed_windows(samples, "10min").schema).select(*ROLLUP_COLUMNS)
 
 
-def stream_rollup_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_rollup_hourly(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Hourly rollups emitted once each window closes under the watermark."""
-    out = new_run_dir(spark, "stream-hourly")
-    path = run_windowed_rollup(sample_stream(spark, tables_dir), "hour", out)
-    return spark.read.parquet(path).select(*ROLLUP_COLUMNS)
+    samples = sample_stream(spark, tables_dir)
+    path = run_windowed_rollup(samples, "hour", out or new_run_dir(spark, "stream-hourly"))
+    return read_written(spark, path, closed_windows(samples, "hour").schema).select(*ROLLUP_COLUMNS)
 
 
 def run_running_daily(spark: SparkSession, samples_stream: DataFrame, out: str, delay: str = streams.DEFAULT_DELAY) -> str:
     """Closed hourly rows are stored per batch, then the touched days' daily rows are recomputed and replaced."""
-    hourly = streams.windowed_rollup(streams.first_arrival_values(samples_stream, delay), "hour")
-    hourly = hourly.withColumn("day", times.utc_day(F.col("bucket")))
+    hourly = closed_windows(samples_stream, "hour", delay)
     hourly_path, daily_path = f"{out}/hourly", f"{out}/daily"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -99,7 +102,7 @@ def run_running_daily(spark: SparkSession, samples_stream: DataFrame, out: str,
         try:
             if batch.isEmpty():
                 return
-            streams.append_batch(batch, batch_id, hourly_path, ["day"])
+            streams.store_batch(batch, batch_id, hourly_path)
             streams.refresh_daily(spark, hourly_path, daily_path, batch)
         finally:
             batch.unpersist()
@@ -109,11 +112,12 @@ def run_running_daily(spark: SparkSession, samples_stream: DataFrame, out: str,
     return daily_path
 
 
-def stream_running_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_running_daily(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Daily rows kept current from the stream's closed hourly rows."""
-    out = new_run_dir(spark, "stream-daily")
-    path = run_running_daily(spark, sample_stream(spark, tables_dir), out)
-    return spark.read.parquet(path).select(*SERIES, "day", "n", "avg", "peak", "peak_ts")
+    samples = sample_stream(spark, tables_dir)
+    path = run_running_daily(spark, samples, out or new_run_dir(spark, "stream-daily"))
+    hours = spark.createDataFrame([], closed_windows(samples, "hour").schema)
+    return read_written(spark, path, daily_from_hourly(hours.drop("day")).schema).select(*SERIES, "day", "n", "avg", "peak", "peak_ts")
 
 
 def run_latest_time(samples_stream: DataFrame, out: str) -> str:
@@ -135,9 +139,8 @@ def run_latest_time(samples_stream: DataFrame, out: str) -> str:
     return updates
 
 
-def stream_latest_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_latest_time(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Each device's newest sample time, kept current as samples stream in."""
-    out = new_run_dir(spark, "stream-latest")
-    path = run_latest_time(sample_stream(spark, tables_dir), out)
-    return streams.latest_times(spark.read.parquet(path).drop("batch_id"))
+    path = run_latest_time(sample_stream(spark, tables_dir), out or new_run_dir(spark, "stream-latest"))
+    return streams.latest_times(read_written(spark, path, "device_type string, serial string, latest_ts timestamp"))
 

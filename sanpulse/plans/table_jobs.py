@@ -12,18 +12,17 @@ partitions of a table folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from sanpulse.functions import times
 from sanpulse.functions.strings import is_sfp
 from sanpulse.operators import merges, records, rollups
 from sanpulse.operators.samples import valued_samples
-from sanpulse.schema import RECORD_COLUMNS, RECORD_KEY, ROLLUP_RECORDS
+from sanpulse.schema import RECORD_COLUMNS, RECORD_KEY, ROLLUP_RECORDS, SERIES
 from sanpulse.session import new_run_dir
 from sanpulse.sinks import rollup_table
 from sanpulse.sinks.writers import write_partitioned
-from sanpulse.sources.tables import bounded_broadcast, read_table
+from sanpulse.sources.tables import bounded_broadcast, read_table, read_written, stage
 
 # Parameters of the registered runs: a day, a vendor and a reference time
 # inside the covered period.
@@ -155,9 +154,8 @@ def closed_days(samples: DataFrame, as_of: str) -> DataFrame:
     return days.filter(F.col("day") < cutoff)
 
 
-def daily_backfill_rows(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Daily rows for every closed day of the samples whose daily key is not stored yet."""
-    stored = _stored(spark, tables_dir)
+def daily_backfill_rows(spark: SparkSession, tables_dir: str, stored: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Daily rows for every closed day of the samples whose daily key is not among the stored records."""
     days = closed_days(read_table(spark, tables_dir, "perf_samples"), as_of)
     day_text = days.select(F.date_format("day", times.DAY_LABEL_FORMAT).alias("day_text"))
     hourly = records.of_grain(stored, "hour").withColumn("day_text", F.substring("check_date", 1, 10))
@@ -171,19 +169,21 @@ def daily_backfill_rows(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
         F.col("flag_4").alias("component"),
     ).distinct()
     keyed = daily.withColumn("_day", F.date_format("day", times.DAY_LABEL_FORMAT))
-    return keyed.join(stored_daily, ["_day", "device_type", "serial", "metric", "component"], "left_anti").drop("_day")
+    return keyed.join(stored_daily, ["_day", "device_type", "serial", "metric", "component"], "left_anti").select("day", *SERIES, "peak", "peak_ts", "avg")
 
 
-def daily_backfill(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def daily_backfill(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, table: str | None = None) -> DataFrame:
     """Build daily rows for closed days from stored hours and insert those whose key is not stored.
 
-    A rerun finds every key stored and inserts nothing.
+    They are inserted into `table`, a folder of records beside the given ones
+    (a new one by default). A rerun on it finds every key stored and inserts
+    nothing.
     """
-    rows = daily_backfill_rows(spark, tables_dir, as_of)
-    staging = new_run_dir(spark, "backfill-rows")
-    rows.write.parquet(staging)
-    staged = spark.read.parquet(staging)
-    rollup_table.append(records.daily_rows_as_records(staged), new_run_dir(spark, "backfilled-records"))
+    table = table or new_run_dir(spark, "backfilled-records")
+    stored = _stored(spark, tables_dir)
+    known = stored.unionByName(read_written(spark, table, ROLLUP_RECORDS).select(*stored.columns))
+    staged = stage(daily_backfill_rows(spark, tables_dir, known, as_of), "backfill-rows")
+    rollup_table.append(records.daily_rows_as_records(staged), table)
     return staged
 
 
@@ -197,7 +197,7 @@ def raw_table_hourly_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     fresh = records.raw_hourly_records(rollups.rollup(valued, "hour"))
     path = new_run_dir(spark, "raw-hourly-table")
     upsert_raw_hourly(spark, path, fresh)
-    return spark.read.parquet(path).drop("day")
+    return read_written(spark, path, fresh.schema)
 
 
 RAW_KEY = ["check_date", "ctrl_unum", "flag_nm", "cols_nm"]
@@ -206,16 +206,10 @@ RAW_KEY = ["check_date", "ctrl_unum", "flag_nm", "cols_nm"]
 def upsert_raw_hourly(spark: SparkSession, path: str, fresh: DataFrame) -> None:
     """Upsert seven-column hourly records into `<path>/day=<yyyy-MM-dd>/`: matched keys take the new values."""
     fresh = fresh.withColumn("day", F.substring("check_date", 1, 10))
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        stored = None
-    if stored is None:
-        write_partitioned(fresh, path, ["day"], mode="append")
-        return
+    stored = read_written(spark, path, fresh.schema)
     touched = fresh.select("day").distinct()
     kept = stored.join(bounded_broadcast(touched, staged=True), "day", "left_semi").join(fresh.select(*RAW_KEY), RAW_KEY, "left_anti")
     staging = new_run_dir(spark, "raw-hourly-staging")
     write_partitioned(kept.unionByName(fresh), staging, ["day"], mode="overwrite")
-    write_partitioned(spark.read.parquet(staging), path, ["day"], mode="overwrite")
+    write_partitioned(spark.read.schema(fresh.schema).parquet(staging), path, ["day"], mode="overwrite")
 

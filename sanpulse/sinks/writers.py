@@ -5,16 +5,14 @@ rollups, by device type and grain), so day-scoped reads and rewrites touch
 only their own partitions. Serials are never partition columns: a padded
 serial read back from a folder name would turn into a number.
 
-Writes do not shuffle rows by partition value: a day or a vendor can hold a
-large share of all rows, and clustering by it would put that share into one
-task. Each task writes one file per partition value it holds instead
-(Spark sorts within the task before a partitioned write), with
-`maxRecordsPerFile` bounding file size.
+Writes rebalance rows by partition value: small pieces of a partition meet in
+one task and one file, while a partition with a large share of all rows is split
+over several tasks. `maxRecordsPerFile` bounds file size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sanpulse.functions.times import utc_day
@@ -29,7 +27,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], mode:
     mode 'overwrite' with the session's dynamic partition overwrite replaces
     only the partitions the rows touch.
     """
-    writer = df.write.mode(mode).partitionBy(*partition_cols).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    writer = df.hint("rebalance", *partition_cols).write.mode(mode).partitionBy(*partition_cols).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -40,22 +38,18 @@ def write_samples(samples: DataFrame, path: str, mode: str = "append") -> None:
     write_partitioned(samples.withColumn("day", utc_day(F.col("ts"))), path, ["day"], mode)
 
 
-def write_bulk_text(rows: DataFrame, path: str, day_col: str = "day") -> None:
-    """Tab-separated text without header, one folder per day, for bulk loading.
+def bulk_field(value: Column) -> Column:
+    """A value in the text format of relational bulk loaders: NULL is \\N; backslashes, tabs and line breaks are escaped."""
+    text = value.cast("string")
+    for raw, escaped in (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(raw), F.lit(escaped))
+    return F.coalesce(text, F.lit("\\N"))
 
-    NULL is written as \\N and an empty text as nothing, the text-format
-    conventions of relational bulk loaders.
-    """
-    (
-        rows.write.mode("append")
-        .partitionBy(day_col)
-        .option("sep", "\t")
-        .option("header", "false")
-        .option("nullValue", "\\N")
-        .option("emptyValue", "")
-        .option("quote", "\u0000")
-        .csv(path)
-    )
+
+def write_bulk_text(rows: DataFrame, path: str, day_col: str = "day") -> None:
+    """Tab-separated text without header, one folder per day, for bulk loading. Values come back unchanged, blanks included."""
+    fields = [bulk_field(F.col(name)) for name in rows.columns if name != day_col]
+    rows.select(F.concat_ws("\t", *fields).alias("line"), day_col).write.mode("append").partitionBy(day_col).text(path)
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:

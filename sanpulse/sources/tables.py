@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +72,16 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_written(spark: SparkSession, path: str, table_schema) -> DataFrame:
+    """What a job has written to `path`, or no rows where nothing has been written yet."""
+    try:
+        return spark.read.schema(table_schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], table_schema)
+
+
 def read_day_partitioned(spark: SparkSession, path: str, table_schema, day: str | None = None) -> DataFrame:
     """A table written partitioned by `day`, whole or for one day.
 

@@ -10,17 +10,18 @@ Shapes:
 * rollups: first arrival per (series, ts) with `min_by(value, seq)`, then a
   tumbling-window aggregate; both are append-mode aggregations chained under
   one watermark, so a window is emitted once, after it closes.
-* dedup: `applyInPandasWithState` per series, keeping the emitted times of
-  the watermark window as state, so every key is emitted once, on first
-  arrival, and state stays bounded.
+* dedup: per batch the first row of every series and time, without those
+  that the stored days already hold, so every key is stored once.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from sanpulse.functions import times
 from sanpulse.functions.numbers import parse_value
@@ -28,6 +29,7 @@ from sanpulse.functions.peaks import peak_key
 from sanpulse.operators import rollups
 from sanpulse.schema import PERF_SAMPLES, SERIES
 from sanpulse.sources import exports
+from sanpulse.sources.tables import read_written
 
 DEFAULT_DELAY = "30 minutes"
 
@@ -99,59 +101,20 @@ def windowed_rollup(values: DataFrame, grain: str) -> DataFrame:
 # -------------------------------------------------------------------- dedup
 
 
-DEDUP_STATE = "seen array<bigint>"
-
-
-def _first_per_ts(frame: pd.DataFrame) -> pd.DataFrame:
-    """The row with the smallest seq for each ts."""
-    return frame.sort_values("seq", kind="stable").drop_duplicates("ts", keep="first")
+def store_first_arrivals(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Append the batch's first row per series and time, unless an earlier batch has stored that time.
 
-
-def _first_arrivals(key, frames, state: GroupState):
-    """Emit, per series, each ts once: the row with the smallest seq of the first batch holding it.
-
-    State holds the times (epoch microseconds) already emitted that are not
-    behind the watermark yet. Rows behind the watermark are dropped.
+    The stored rows of the days that the batch touches are the memory of the
+    stream, so a first arrival counts however late it is. A replayed batch
+    replaces its own rows.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    seen = set(state.get[0]) if state.exists else set()
-    # Each chunk is reduced to its first row per ts; the reduced chunks are
-    # merged whenever they hold twice the rows of the last merge, so a series
-    # with many rows in one batch costs O(n log n), not one re-sort per chunk.
-    parts, held, merged = [], 0, 0
-    for frame in frames:
-        chunk = _first_per_ts(frame)
-        parts.append(chunk)
-        held += len(chunk)
-        if held > 2 * max(merged, 10_000):
-            parts = [_first_per_ts(pd.concat(parts))]
-            held = merged = len(parts[0])
-    best = _first_per_ts(pd.concat(parts)) if parts else None
-    if best is not None and len(best):
-        ts_us = pd.to_datetime(best["ts"]).values.astype("datetime64[us]").astype("int64")
-        fresh = (ts_us >= watermark_us) & ~pd.Series(ts_us).isin(seen).values
-        emitted = best[fresh]
-        seen.update(int(t) for t in ts_us[fresh])
-        if len(emitted):
-            yield emitted[[f.name for f in PERF_SAMPLES.fields]]
-    seen = {t for t in seen if t >= watermark_us}
-    if seen:
-        state.update((sorted(seen),))
-        state.setTimeoutTimestamp(max(seen) // 1000 + 1)
-    else:
-        state.remove()
-
-
-def stream_first_arrivals(samples: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """One row per series and ts, the first arrival, all columns unchanged; state bounded by the watermark."""
-    return (
-        samples.withWatermark("ts", delay)
-        .groupBy(*SERIES)
-        .applyInPandasWithState(_first_arrivals, PERF_SAMPLES, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    )
+    key = [*SERIES, "ts"]
+    first = batch.groupBy(*key).agg(F.min_by(F.struct("seq", "value", "pulled_at"), "seq").alias("row"))
+    first = first.select("row.seq", *key, "row.value", "row.pulled_at", times.utc_day(F.col("ts")).alias("day"))
+    stored = read_written(batch.sparkSession, path, StructType([*PERF_SAMPLES.fields, StructField("day", DateType()), StructField("batch_id", LongType())]))
+    earlier = stored.filter(F.col("batch_id") != batch_id).join(first.select("day").distinct(), "day", "left_semi").select(*(F.col(name).alias(f"_{name}") for name in key))
+    same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key))
+    store_batch(first.join(earlier, same, "left_anti"), batch_id, path)
 
 
 # ------------------------------------------------- foreachBatch writers
@@ -165,6 +128,12 @@ def append_batch(batch: DataFrame, batch_id: int, path: str, partition_cols=())
     writer.parquet(f"{path}/batch_id={batch_id}")
 
 
+def store_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write one micro-batch into its days' folders, apart from other batches; a replayed batch overwrites its own output."""
+    rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(path)
+
+
 def latest_times(updates: DataFrame) -> DataFrame:
     """The current latest time per device from the update log: the largest reported value."""
     return updates.groupBy("device_type", "serial").agg(F.max("latest_ts").alias("latest_ts"))

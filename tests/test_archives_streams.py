@@ -87,71 +87,3 @@ def test_running_daily_is_the_same_with_and_without_day_pruning(spark, tables, s
     joined = spark.read.parquet(stream_jobs.run_running_daily(spark, stream_jobs.sample_stream(spark, tables), f"{scratch}/joined"))
     assert pruned.count() > 0
     assert pruned.exceptAll(joined).count() == 0 and joined.exceptAll(pruned).count() == 0
-
-
-class _State:
-    """A stand-in for Spark's per-group state, enough to call the dedup function directly."""
-
-    def __init__(self, watermark_ms, seen=None):
-        self.hasTimedOut = False
-        self._watermark_ms = watermark_ms
-        self._value = (list(seen),) if seen else None
-        self.timeout = None
-
-    def getCurrentWatermarkMs(self):
-        return self._watermark_ms
-
-    @property
-    def exists(self):
-        return self._value is not None
-
-    @property
-    def get(self):
-        return self._value
-
-    def update(self, value):
-        self._value = value
-
-    def setTimeoutTimestamp(self, ms):
-        self.timeout = ms
-
-    def remove(self):
-        self._value = None
-
-
-def test_first_arrival_dedup_over_many_chunks_matches_brute_force():
-    import numpy as np
-    import pandas as pd
-
-    rng = np.random.default_rng(7)
-    base = pd.Timestamp("2024-03-05 00:00:00")
-    frames = []
-    seq = 0
-    for _ in range(30):
-        n = 2000
-        minutes = rng.integers(0, 5000, n)
-        frames.append(
-            pd.DataFrame(
-                {
-                    "seq": np.arange(seq, seq + n)[rng.permutation(n)],
-                    "device_type": "array",
-                    "serial": "70001",
-                    "metric": "MP",
-                    "component": "P1",
-                    "ts": base + pd.to_timedelta(minutes, unit="m"),
-                    "value": [None if m % 11 == 0 else str(m) for m in minutes],
-                    "pulled_at": base,
-                }
-            )
-        )
-        seq += n
-    watermark = base + pd.Timedelta(minutes=100)
-    already = {int((base + pd.Timedelta(minutes=200)).value // 1000)}
-    state = _State(int(watermark.value // 1_000_000), already)
-    got = pd.concat(list(streams._first_arrivals(("k",), iter(frames), state)))
-    every = pd.concat(frames)
-    first = every.sort_values("seq").drop_duplicates("ts", keep="first")
-    ts_us = first["ts"].values.astype("datetime64[us]").astype("int64")
-    expected = first[(ts_us >= watermark.value // 1000) & ~np.isin(ts_us, list(already))]
-    assert sorted(got["seq"]) == sorted(expected["seq"])
-    assert got["ts"].is_unique and len(got) > 4000
