@@ -283,11 +283,13 @@ def covered_bytes(stretches: Stretches, answers: pa.Table, buckets: int) -> np.n
     return np.cumsum(edge[: len(stretches.data)]) > 0
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """The documents with `kept` (the remaining bytes), n_bytes, n_removed and n_spans (the removed runs) added."""
+def without_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
+    """The documents with `kept` (the remaining bytes, or the text they make), n_bytes, n_removed and n_spans (the removed runs) added."""
     python_ready(docs.sparkSession)
     blocks, buckets = in_blocks(docs)
-    result = blocks.drop("block").withColumns({"kept": F.lit(b""), "n_bytes": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "n_spans": F.lit(0).cast("long")})
+    kind = pa.string() if as_text else pa.binary()
+    added = {"kept": "string" if as_text else "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
+    result = blocks.drop("block").withColumns({name: F.lit(None).cast(type_) for name, type_ in added.items()})
 
     def shorten(table: pa.Table, answers: pa.Table) -> pa.Table:
         stretches = Stretches(table["text"].to_pylist(), _ids(table))
@@ -300,10 +302,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             n = int(gone.sum())
             removed.append(n)
             spans.append(int(first[a:b].sum()) + int(b > a and gone[0] and not first[a]))
-            kept.append(stretches.data[a:b][~gone].tobytes() if n else stretches.data[a:b].tobytes())
+            rest = (stretches.data[a:b][~gone] if n else stretches.data[a:b]).tobytes()
+            kept.append(rest.decode("utf-8", "ignore") if as_text else rest)
         table = table.drop_columns(["block"])
-        for name, values, kind in (("kept", kept, pa.binary()), ("n_bytes", np.diff(begins), pa.int64()), ("n_removed", removed, pa.int64()), ("n_spans", spans, pa.int64())):
-            table = table.append_column(name, pa.array(values, kind))
+        for name, values, type_ in (("kept", kept, kind), ("n_bytes", np.diff(begins), pa.int64()), ("n_removed", removed, pa.int64()), ("n_spans", spans, pa.int64())):
+            table = table.append_column(name, pa.array(values, type_))
         return table
 
     return blocks.groupBy("block").cogroup(repeated_windows(blocks.select("doc_id", "text", "block"), buckets).groupBy("block")).applyInArrow(shorten, result.schema)
@@ -311,11 +314,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
 def shorten_documents(docs: DataFrame) -> DataFrame:
     """The documents with their own columns and without repeated passages; n_chars, where there is one, follows the text."""
-    found = without_repeats(docs.select("doc_id", "text", *(name for name in docs.columns if name not in ("doc_id", "text"))))
-    found = found.withColumn("text", F.when(F.col("n_removed") > 0, F.decode("kept", "UTF-8")).otherwise(F.col("text")))
+    found = without_repeats(docs.select("doc_id", "text", F.struct(*(name for name in docs.columns if name != "text")).alias("given")), as_text=True)
+    changed = F.col("n_removed") > 0
+    new = {"text": F.when(changed, F.col("kept")).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return found.select(*docs.columns)
+        new["n_chars"] = F.when(changed, F.length("kept").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("given.n_chars"))
+    return found.select(*((new[name] if name in new else F.col("given").getField(name)).alias(name) for name in docs.columns))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
