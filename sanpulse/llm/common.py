@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanpulse.session import checkpoint_root, ship_package
+from sanpulse.sources.tables import bounded_broadcast
 
 BATCH_BYTES = 32 * 1024 * 1024
 
@@ -35,6 +36,11 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_side(df: DataFrame) -> DataFrame:
+    """The side of a join over few keys: written once, broadcast up to a million rows, joined by a shuffle beyond."""
+    return bounded_broadcast(df, max_rows=1_000_000, staged=True)
+
+
 def python_ready(spark: SparkSession) -> None:
     """Ship the package to the executors and bound the bytes of an Arrow batch, so that long texts come in small batches."""
     ship_package(spark)

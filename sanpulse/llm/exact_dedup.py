@@ -1,7 +1,8 @@
 """Exact duplicates by deterministic block naming.
 
-A text is cut into blocks of fixed size. The distinct blocks are sorted, and
-the place of a block in that order is its integer name. Then adjacent names are
+A text is cut into blocks of fixed size. The distinct blocks are sorted (by a
+hash, which spreads them evenly, then by their bytes), and the place of a block
+in that order is its integer name. Then adjacent names are
 paired and the distinct pairs get names in the same way, until one name is left
 for each text. Texts of one length are equal if and only if that name is the
 same, so there are no collisions.
@@ -19,14 +20,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanpulse.llm.common import read_table, spare, written
+from sanpulse.llm.common import read_table, small_side, spare, written
 
 BLOCK_BYTES = 4096
 
 
 def _named(parts: DataFrame, key: list[str]) -> DataFrame:
     """One row per text with the names of its parts, in order; a part's name is the place of its key among the sorted distinct keys."""
-    names = written(parts.select(*key).distinct().orderBy(*key).withColumn("name", F.monotonically_increasing_id()), "names")
+    order = F.xxhash64(*key)
+    ordered = parts.select(*key).distinct().withColumn("order", order).repartitionByRange("order").sortWithinPartitions("order", *key)
+    names = written(ordered.select(*key, F.monotonically_increasing_id().alias("name")), "names")
     met = parts.join(names, key).groupBy("row", "n_bytes").agg(F.sort_array(F.collect_list(F.struct("place", "name"))).alias("met"))
     return written(met.select("row", "n_bytes", F.col("met.name").alias("names")), "named")
 
@@ -55,7 +58,7 @@ def text_names(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 def _decided(stored: DataFrame) -> DataFrame:
     """(row, keep_row, keep_id, group_size) of every text that has a copy, for stored (row, id, n_bytes, hash, text)."""
     shared = stored.groupBy("n_bytes", "hash").count().filter("count > 1").select("n_bytes", "hash")
-    named = text_names(stored.join(shared, ["n_bytes", "hash"], "left_semi").select("row", "n_bytes", "text"))
+    named = text_names(stored.join(small_side(shared), ["n_bytes", "hash"], "left_semi").select("row", "n_bytes", "text"))
     named = written(named.join(stored.select("row", "id"), "row"), "identities")
     groups = named.groupBy("n_bytes", "name").agg(F.count("*").alias("group_size"), F.max(F.struct("id", "row")).alias("last"))
     groups = groups.select("n_bytes", "name", "group_size", F.col("last.id").alias("keep_id"), F.col("last.row").alias("keep_row"))
@@ -87,7 +90,7 @@ def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     text = F.coalesce(F.col(text_column), F.lit(""))
     texts = stored.select(F.col(row).alias("row"), F.col(id_column).alias("id"), F.octet_length(text).alias("n_bytes"), F.xxhash64(text).alias("hash"), text.alias("text"))
     dropped = _decided(texts).filter("row != keep_row").select(F.col("row").alias(row))
-    return stored.join(dropped, row, "left_anti").select(*(stored[name] for name in docs.columns))
+    return stored.join(small_side(dropped), row, "left_anti").select(*(stored[name] for name in docs.columns))
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanpulse.llm.common import python_ready, read_table, spare, written
+from sanpulse.llm.common import python_ready, read_table, small_side, spare, written
 from sanpulse.llm.graph import components, local_roots
 
 SHINGLE_WORDS = 3
@@ -140,6 +140,7 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_b
     gone = marks.join(stays, F.col("component_id").eqNullSafe(F.col("group_id"))).filter(~(own & (F.col("text_hash") == F.col("stay"))))
     id_, hash_ = spare(docs.columns, "gone_id"), spare(docs.columns, "gone_hash")
     gone = gone.select(F.col("doc_id").alias(id_), F.col("text_hash").alias(hash_)).distinct()
+    gone = small_side(gone)
     return docs.join(gone, docs["doc_id"].eqNullSafe(gone[id_]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == gone[hash_]), "left_anti")
 
 
