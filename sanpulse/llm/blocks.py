@@ -25,7 +25,7 @@ BLOCK_BYTES = 4 * 1024 * 1024
 
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """The documents with their column `block`, and a number of buckets that keeps both sides of a lookup small."""
-    total = docs.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
+    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     blocks = math.ceil(total / block_bytes) + 1
     return docs.withColumn("block", F.expr(f"cast(pmod(xxhash64(doc_id, text), {blocks}) as int)")), max(12, math.ceil(8 * math.sqrt(blocks)))
 
@@ -62,7 +62,7 @@ def joined(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def by_bucket(keys: np.ndarray, buckets: int) -> list[tuple[int, np.ndarray]]:
     """Positions of the keys in each bucket that has any, in their given order."""
-    own = (keys % np.uint64(buckets)).astype(np.int64)
+    own = (keys % np.uint64(buckets)).astype(np.uint16 if buckets <= 1 << 16 else np.int64)  # short numbers sort faster
     order = np.argsort(own, kind="stable")
     cuts = np.searchsorted(own[order], np.arange(buckets + 1))
     return [(b, order[cuts[b] : cuts[b + 1]]) for b in range(buckets) if cuts[b + 1] > cuts[b]]

@@ -4,7 +4,7 @@ Every byte goes that is covered by a string of 50 bytes which also starts in a
 document with a smaller id. Three lookups between blocks of documents and
 buckets of keys find them:
 
-1. Each window of 50 bytes is named by the smallest hash among its 16-byte
+1. Each window of 50 bytes is named by the smallest hash among its 24-byte
    strings, so equal windows have equal names. Neighbouring windows mostly share
    their name. Names that only one document has are done with.
 2. For the other names, the stretches of text under a name go to the bucket of
@@ -33,26 +33,30 @@ from sanpulse.llm.blocks import by_bucket, in_blocks, joined, packed, packed_sor
 from sanpulse.llm.common import python_ready, read_table
 
 WINDOW = 50
-ANCHOR = 16
+ANCHOR = 24
+NAMED_AT_ONCE = 1 << 14  # what a processor's cache holds
 MOST_WINDOWS = 62
 INDEX_BYTES = 1 << 21
 NO_ID = np.iinfo(np.int64).max
 
 
 def window_names(data: np.ndarray) -> np.ndarray:
-    """For each window of 50 bytes the smallest 40-bit hash of its 16-byte strings."""
-    if len(data) < WINDOW:
-        return np.zeros(0, np.uint64)
-    code = data.astype(np.uint64)
-    for width in (1, 2, 4):
-        code = code[:-width] | (code[width:] << np.uint64(8 * width))
-    with np.errstate(over="ignore"):
-        name = code[:-8] * np.uint64(0x9E3779B97F4A7C15) + (code[8:] ^ (code[8:] >> np.uint64(31))) * np.uint64(0xC2B2AE3D27D4EB4F)
-        name = (name ^ (name >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(24)
-    for width in (1, 2, 4, 8, 16):
-        name = np.minimum(name[:-width], name[width:])
-    rest = WINDOW - ANCHOR + 1 - 32
-    return np.minimum(name[:-rest], name[rest:])
+    """For each window of 50 bytes the smallest 40-bit hash of its 24-byte strings."""
+    count = max(len(data) - WINDOW + 1, 0)
+    names = np.empty(count, np.uint64)
+    for at in range(0, count, NAMED_AT_ONCE):
+        code = data[at : at + NAMED_AT_ONCE + WINDOW - 1].astype(np.uint64)
+        for width in (1, 2, 4):
+            code = code[:-width] | (code[width:] << np.uint64(8 * width))
+        with np.errstate(over="ignore"):
+            name = code[:-16] * np.uint64(0x9E3779B97F4A7C15) + code[8:-8]
+            name = (name ^ (name >> np.uint64(31))) * np.uint64(0xC2B2AE3D27D4EB4F) + code[16:]
+            name = (name ^ (name >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(24)
+        for width in (1, 2, 4, 8):
+            name = np.minimum(name[:-width], name[width:])
+        rest = WINDOW - ANCHOR + 1 - 16
+        names[at : at + NAMED_AT_ONCE] = np.minimum(name[:-rest], name[rest:])
+    return names
 
 
 class Stretches:
@@ -61,33 +65,42 @@ class Stretches:
     def __init__(self, texts: list[str | None], ids: np.ndarray) -> None:
         self.data, self.begins = joined([utf8(text) for text in texts])
         names = window_names(self.data)
-        doc = np.repeat(np.arange(len(texts)), np.diff(self.begins))[: len(names)]
-        inside = np.arange(len(names)) + WINDOW <= self.begins[doc + 1]
-        change = np.flatnonzero(np.r_[True, (names[1:] != names[:-1]) | (doc[1:] != doc[:-1]) | (inside[1:] != inside[:-1])]) if len(names) else np.zeros(0, np.int64)
+        # A run ends where the name changes, where a document begins and where its last window lies behind.
+        edge = np.ones(len(names), bool)
+        np.not_equal(names[1:], names[:-1], out=edge[1:])
+        for cut in (self.begins, self.begins[1:] - WINDOW + 1):
+            edge[cut[(cut >= 0) & (cut < len(names))]] = True
+        change = np.flatnonzero(edge)
         sizes = np.diff(np.r_[change, len(names)])
         pieces = -(-sizes // MOST_WINDOWS)  # a long run, as in periodic text, is cut
         nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         start = np.repeat(change, pieces) + nth * MOST_WINDOWS
         windows = np.minimum(np.repeat(sizes, pieces) - nth * MOST_WINDOWS, MOST_WINDOWS)
-        valid = inside[start]
-        self.start, self.windows = start[valid], windows[valid]
-        self.name, self.doc = names[self.start], doc[self.start]
+        doc = np.searchsorted(self.begins, start, side="right") - 1
+        inside = start + WINDOW <= self.begins[doc + 1]
+        self.start, self.windows, self.doc = start[inside], windows[inside], doc[inside]
+        self.name = names[self.start]
         self.id = ids[self.doc]
 
     def keys(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct names in order, and whether several documents of the block have them."""
-        order = np.lexsort((self.doc, self.name))
-        name, doc = self.name[order], self.doc[order]
-        first = np.flatnonzero(np.r_[True, name[1:] != name[:-1]]) if len(name) else np.zeros(0, np.int64)
-        return name[first], np.maximum.reduceat(doc, first) != doc[first] if len(name) else np.zeros(0, bool)
-
-    def shared(self, names: np.ndarray) -> tuple[np.ndarray, list[bytes], list[tuple[int, bytes]]]:
-        """The stretches under the given names, their bytes, and these without repetition in order of name and bytes."""
+        if not len(self.name):
+            return self.name, np.zeros(0, bool)
+        pairs = np.sort(self.name << np.uint64(24) | self.doc.astype(np.uint64))  # a block has fewer than 2**24 documents
+        first = np.flatnonzero(np.r_[True, np.diff(pairs >> np.uint64(24)) > 0])
+        return pairs[first] >> np.uint64(24), pairs[np.r_[first[1:], len(pairs)] - 1] != pairs[first]
+
+    def shared(self, names: np.ndarray) -> tuple[np.ndarray, list[bytes], np.ndarray, list[bytes]]:
+        """The stretches under the given names, their bytes, and these without repetition in order of name and bytes, after their names."""
         at = np.flatnonzero(np.isin(self.name, names))
         raw = self.data.tobytes()
         start = self.start[at]
         texts = [raw[a:b] for a, b in zip(start.tolist(), (start + self.windows[at] + WINDOW - 1).tolist(), strict=True)]
-        return at, texts, sorted(set(zip(self.name[at].tolist(), texts, strict=True)))
+        name_of = dict(zip(texts, self.name[at].tolist(), strict=True))
+        distinct = sorted(name_of)
+        named = np.fromiter(map(name_of.__getitem__, distinct), np.uint64, len(distinct))
+        order = np.argsort(named, kind="stable")
+        return at, texts, named[order], [distinct[i] for i in order.tolist()]
 
 
 class RunLengthIndex:
@@ -204,15 +217,14 @@ def ask_texts(table: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
     if not len(table):
         return _told([], ASKED)
     stretches = Stretches(table["text"].to_pylist(), _ids(table))
-    at, texts, distinct = stretches.shared(_shared_names(stretches, answers, buckets))
+    at, texts, names, distinct = stretches.shared(_shared_names(stretches, answers, buckets))
     first: dict[bytes, int] = {}
     for text, id_ in zip(texts, stretches.id[at].tolist(), strict=True):
         if first.get(text, NO_ID) >= id_:
             first[text] = id_
-    names = np.array([name for name, _ in distinct], np.uint64)
     block, rows = table["block"][0].as_py(), []
     for bucket, own in by_bucket(names, buckets):
-        pieces = [distinct[i][1] for i in own.tolist()]
+        pieces = [distinct[i] for i in own.tolist()]
         rows.append({"bucket": bucket, "block": block, "names": packed_sorted(names[own]), "more": packed(np.array([first[p] for p in pieces], np.int64)), "sizes": packed(np.array([len(p) for p in pieces], np.uint8)), "texts": zstandard.ZstdCompressor(level=3).compress(b"".join(pieces))})
     return _told(rows, ASKED)
 
@@ -265,14 +277,14 @@ def repeated_windows(docs: DataFrame, buckets: int) -> DataFrame:
 
 def covered_bytes(stretches: Stretches, answers: pa.Table, buckets: int) -> np.ndarray:
     """Which bytes of a block are covered by windows that an earlier document has."""
-    at, texts, distinct = stretches.shared(_shared_names(stretches, answers, buckets))
+    at, texts, names, distinct = stretches.shared(_shared_names(stretches, answers, buckets))
     told = {b: data for b, kind, data in zip(*(answers[c].to_pylist() for c in ("bucket", "kind", "data")), strict=True) if kind == "firsts"}
     place: dict[bytes, int] = {}
     firsts, base = [np.zeros(0, np.int64)], 0
-    for bucket, own in by_bucket(np.array([name for name, _ in distinct], np.uint64), buckets):
+    for bucket, own in by_bucket(names, buckets):
         for i in own.tolist():
-            place[distinct[i][1]] = base
-            base += len(distinct[i][1]) - WINDOW + 1
+            place[distinct[i]] = base
+            base += len(distinct[i]) - WINDOW + 1
         firsts.append(unpacked(told[bucket], np.int64))
     windows = stretches.windows[at]
     nth = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
