@@ -54,7 +54,7 @@ def exact_div(a: Column, b: Column) -> Column:
     return ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")
 
 
-def exact_mean_2dp(total: Column, n: Column) -> Column:
+def exact_mean_2dp(total: Column, n: Column, kind: str = MEAN_TYPE) -> Column:
     """The exact mean total / n, rounded half away from zero to 2 places.
 
     With S = total * 10^4 (total has scale 4) the mean in hundredths is
@@ -65,7 +65,7 @@ def exact_mean_2dp(total: Column, n: Column) -> Column:
     n_dec = n.cast("decimal(20,0)")
     hundredths = exact_div(scaled + F.lit(50) * n_dec, F.lit(100) * n_dec)
     signed = F.when(total < 0, -hundredths).otherwise(hundredths)
-    return F.when(n > 0, (signed / F.lit(100)).cast(MEAN_TYPE))
+    return F.when(n > 0, (signed / F.lit(100)).cast(kind))
 
 
 def mean_of_means(sum_of_means: Column, count: Column) -> Column:
