@@ -12,10 +12,9 @@ table; the rewrite is atomic per partition, not across partitions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sanpulse.operators import merges
-from sanpulse.schema import RECORD_COLUMNS, RECORD_KEY, ROLLUP_RECORDS
+from sanpulse.schema import RECORD_COLUMNS, ROLLUP_RECORDS
 from sanpulse.session import new_run_dir
 from sanpulse.sinks.writers import write_partitioned
 from sanpulse.sources.tables import bounded_broadcast
@@ -57,36 +56,6 @@ def _touched_content(spark: SparkSession, path: str, touched: DataFrame) -> Data
     return stored.join(bounded_broadcast(touched, staged=True), PARTITIONS, "left_semi")
 
 
-def upsert(spark: SparkSession, path: str, fresh: DataFrame) -> None:
-    """Upsert fresh records: matched keys take the fresh row, new keys are inserted.
-
-    Touched partitions are those of the fresh rows and those holding a stored
-    row with a matched key (a row may have been stored in the next day's
-    partition).
-    """
-    stored = read_records(spark, path)
-    matched_parts = stored.join(fresh.select(*RECORD_KEY).distinct(), RECORD_KEY, "left_semi").select(*PARTITIONS)
-    touched = fresh.select(*PARTITIONS).unionByName(matched_parts).distinct()
-    content = merges.upsert(_touched_content(spark, path, touched), fresh)
-    _rewrite(spark, path, content)
-
-
-def insert_missing(spark: SparkSession, path: str, fresh: DataFrame) -> DataFrame:
-    """Append the fresh records whose key is not stored; returns what was appended."""
-    new_rows = merges.new_rollup_keys(fresh, read_records(spark, path))
-    staging = new_run_dir(spark, "rollup-new-keys")
-    new_rows.write.parquet(staging)
-    staged = spark.read.schema(ROLLUP_RECORDS).parquet(staging)
-    append(staged, path)
-    return staged
-
-
-def replace_vendor_day(spark: SparkSession, path: str, day: str, device_type: str) -> None:
-    """Recompute one vendor's daily records of one day from its hourly records, rewriting only that partition."""
-    part = read_records(spark, path).filter((F.col("ins_date") == day) & (F.col("device_type") == device_type))
-    _rewrite(spark, path, merges.recompute_daily(part))
-
-
 def replace_days(spark: SparkSession, path: str, scope: DataFrame) -> None:
     """Recompute the daily records of every (ins_date, device_type) partition in `scope`, in one rewrite."""
     part = _touched_content(spark, path, scope.select(*PARTITIONS).distinct())
