@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sanpulse.functions.times import bucket_of, utc_day
-from sanpulse.sources.tables import bounded_broadcast
+from sanpulse.sources.tables import bounded_broadcast, stage
 
 DEVICE = ["device_type", "serial"]
 
@@ -41,15 +41,15 @@ def metric_catalog(samples: DataFrame) -> DataFrame:
 def device_metric_pairs(samples: DataFrame, known: DataFrame) -> DataFrame:
     """Every device of a vendor paired with every metric of that vendor: the work list of a rollup run.
 
-    The metric list per vendor is small configuration-sized data, so it is
-    broadcast after a size check and the pairs come from an equi-join on the
-    vendor; has_samples comes from a join with the distinct triples seen.
+    The samples are read once, for the (device, metric) combinations they
+    hold. The metric list per vendor is broadcast after a size check, and
+    the pairs come from an equi-join on the vendor.
     """
-    devices = samples.select(*DEVICE).unionByName(known.select(*DEVICE)).distinct()
-    metrics = samples.select("device_type", "metric").distinct()
-    pairs = devices.join(bounded_broadcast(metrics, staged=True), "device_type")
-    seen = samples.select(*DEVICE, "metric").distinct().withColumn("has_samples", F.lit(True))
-    return pairs.join(seen, DEVICE + ["metric"], "left").select(
+    seen = stage(samples.select(*DEVICE, "metric").distinct(), "seen-metrics")
+    devices = seen.select(*DEVICE).unionByName(known.select(*DEVICE)).distinct()
+    metrics = seen.select("device_type", "metric").distinct()
+    pairs = devices.join(bounded_broadcast(metrics), "device_type")
+    return pairs.join(seen.withColumn("has_samples", F.lit(True)), DEVICE + ["metric"], "left").select(
         *DEVICE, "metric", F.coalesce("has_samples", F.lit(False)).alias("has_samples")
     )
 

@@ -1,27 +1,32 @@
 """Ingest jobs: export files and archives into typed samples and raw text rows.
 
-The read side is one narrow stage per file (see `sources.exports`). The only
-shuffle is the range partitioning that hands out `seq` in arrival order
-(modification time, then path). Jobs that write put their output in a fresh
-run folder under the shared checkpoint folder and return what they wrote,
-read back with its schema.
+The read side is one narrow stage per file (see `sources.exports`). `seq` follows
+arrival order (modification time, then path); only these keys are sorted for it,
+never file contents. Jobs that write put their output in a fresh run folder
+under the shared checkpoint folder and return what they wrote, read back with
+its schema.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from sanpulse import schema
 from sanpulse.functions import strings, times
-from sanpulse.session import new_run_dir, ship_package
-from sanpulse.sinks.writers import write_bulk_text, write_quarantine, write_samples
+from sanpulse.operators import rollups
+from sanpulse.schema import SERIES
+from sanpulse.session import limit_arrow_batches, new_run_dir, ship_package
+from sanpulse.sinks.writers import write_bulk_text, write_quarantine, write_rollups, write_samples
 from sanpulse.sources import archives as zips
 from sanpulse.sources import exports
-from sanpulse.sources.tables import aliases, bounded_broadcast, monitored_name_list, read_table
+from sanpulse.sources.tables import aliases, bounded_broadcast, monitored_name_list, read_table, read_written, stage
 
+GRAIN_ROWS = (
+    "device_type string, serial string, metric string, component string, grain string, "
+    "bucket timestamp, n bigint, avg double, peak decimal(18,4), peak_ts timestamp"
+)
 SAMPLE_COLUMNS = ["device_type", "serial", "metric", "component", "ts", "value", "seq"]
 
 
@@ -81,19 +86,12 @@ def samples_of_rows(rows: DataFrame) -> DataFrame:
 
 
 def load_export_files(files: DataFrame, names: list[str] | DataFrame | None, out_dir: str) -> dict[str, str]:
-    """Parse export files and append samples by day; quarantine rows whose time does not parse.
-
-    The parsed rows are persisted across the two writes so that the files are
-    parsed once.
-    """
-    rows = parsed_rows(files, names).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        paths = {"samples": f"{out_dir}/samples", "quarantine": f"{out_dir}/quarantine"}
-        write_samples(samples_of_rows(rows), paths["samples"])
-        write_quarantine(exports.bad_time_rows(rows), paths["quarantine"])
-        return paths
-    finally:
-        rows.unpersist()
+    """Parse export files and append samples by day; quarantine rows whose time does not parse."""
+    rows = parsed_rows(files, names)
+    paths = {"samples": f"{out_dir}/samples", "quarantine": f"{out_dir}/quarantine"}
+    write_samples(samples_of_rows(rows), paths["samples"])
+    write_quarantine(exports.bad_time_rows(rows), paths["quarantine"])
+    return paths
 
 
 def read_samples(spark: SparkSession, path: str) -> DataFrame:
@@ -112,27 +110,25 @@ def ingest_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_samples(spark, paths["samples"])
 
 
+def archive_entries(archives: DataFrame, names: list[str] | DataFrame | None) -> DataFrame:
+    """The listed CSV entries of all archives, unpacked once into a run folder, with an error row per unreadable archive."""
+    limit_arrow_batches(archives.sparkSession)
+    # Only listed entries are unpacked, however the list is given, so damage elsewhere in an archive never matters.
+    listed = [row.file_name for row in names.toLocalIterator()] if isinstance(names, DataFrame) else names
+    return stage(zips.expand_archives(archives, listed), "archive-entries")
+
+
 def load_export_archives(archives: DataFrame, names: list[str] | DataFrame | None, out_dir: str) -> dict[str, str]:
     """Expand archives in parallel, append the samples of their CSV entries by day, quarantine unreadable ones.
 
-    Archives are ordered by (modification_time, path) before expansion and
-    entries come out in name order, so `seq` grows with archive time, path
-    and entry name.
+    `seq` grows with archive time, path and entry name.
     """
-    ordered = archives.repartitionByRange("modification_time", "path").sortWithinPartitions("modification_time", "path")
-    # Only listed entries are unpacked, however the list is given, so damage elsewhere in an archive never matters.
-    listed = [row.file_name for row in names.toLocalIterator()] if isinstance(names, DataFrame) else names
-    entries = zips.expand_archives(ordered, listed).withColumn("seq", F.monotonically_increasing_id())
-    entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        files = zips.entry_files(entries)
-        rows = exports.data_rows(exports.file_facts(files, F.col("file_name")))
-        paths = {"samples": f"{out_dir}/samples", "quarantine": f"{out_dir}/quarantine"}
-        write_samples(samples_of_rows(rows), paths["samples"])
-        write_quarantine(zips.unreadable(entries), paths["quarantine"])
-        return paths
-    finally:
-        entries.unpersist()
+    entries = archive_entries(archives, names)
+    files = exports.with_arrival_seq(zips.entry_files(entries), ["modification_time", "archive_path", "entry"])
+    paths = {"samples": f"{out_dir}/samples", "quarantine": f"{out_dir}/quarantine"}
+    write_samples(samples_of_rows(exports.data_rows(exports.file_facts(files, F.col("file_name")))), paths["samples"])
+    write_quarantine(zips.unreadable(entries), paths["quarantine"])
+    return paths
 
 
 def ingest_export_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,6 +139,49 @@ def ingest_export_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_samples(spark, paths["samples"])
 
 
+# ----------------------------------------------------------------- rollups
+
+
+def latest_values(rows: DataFrame) -> DataFrame:
+    """One value per series and ts from parsed data rows of files and archives.
+
+    The cell of the latest file or archive counts, even when it is NULL; on
+    equal times the later path, entry name, line and cell.
+    """
+    cells = exports.typed_cells(rows).withColumns({"device_type": F.lit("array"), "hour": times.bucket_of(F.col("ts"), "hour")})
+    arrival = F.struct("modification_time", "source_path", "entry", "line_no", "cell_no")
+    dealt = cells.select(*SERIES, "hour", "ts", "value", arrival.alias("arrival")).repartition(*SERIES, "hour")
+    return dealt.groupBy(*SERIES, "hour", "ts").agg(F.max_by("value", "arrival").alias("value")).drop("hour")
+
+
+def load_exports_to_rollups(files: DataFrame, archives: DataFrame, names: list[str] | DataFrame | None, out_dir: str) -> dict[str, str]:
+    """Samples by day, rollups by day, vendor and grain, and both quarantines, from export files and archives together."""
+    entries = archive_entries(archives, names)
+    facts = ["source_path", "entry", "path", "file_name", "modification_time", "content"]
+    loose = exports.select_files(files, names).withColumns(
+        {"source_path": F.col("path"), "entry": F.lit(""), "file_name": strings.base_name(F.col("path"))}
+    )
+    packed = zips.entry_files(entries).withColumnRenamed("archive_path", "source_path")
+    rows = exports.data_rows(exports.file_facts(loose.select(*facts).unionByName(packed.select(*facts)), F.col("file_name")))
+    paths = {name: f"{out_dir}/{name}" for name in ("samples", "rollups", "bad_rows", "bad_archives")}
+    write_quarantine(zips.unreadable(entries), paths["bad_archives"])
+    write_quarantine(exports.bad_time_rows(rows), paths["bad_rows"])
+    samples = latest_values(rows)
+    write_samples(samples, paths["samples"])
+    stored = read_written(files.sparkSession, paths["samples"], samples.schema).filter(F.col("value").isNotNull())
+    dealt = stored.withColumn("hour", times.bucket_of(F.col("ts"), "hour")).repartition(*SERIES, "hour")
+    write_rollups(rollups.all_grains(dealt), paths["rollups"])
+    return paths
+
+
+def exports_to_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """10-minute, hourly and daily rollups straight from export files and ZIP archives; overlapping pulls count once."""
+    ship_package(spark)
+    out = new_run_dir(spark, "exports-to-rollups")
+    paths = load_exports_to_rollups(_files(spark, tables_dir), read_table(spark, tables_dir, "export_archives"), _names(spark, tables_dir), out)
+    return read_written(spark, paths["rollups"], GRAIN_ROWS).select(*SERIES, "grain", "bucket", "n", "avg", "peak", "peak_ts")
+
+
 # --------------------------------------------------------------- raw text
 
 

@@ -1,9 +1,9 @@
 """Rollup jobs over the sample landing table (`perf_samples`).
 
 Each job reads the landing table, keeps the last write per series and time,
-applies the number rule and rolls the values up. The plans have two shuffle
-boundaries: the last-write aggregate on (series, ts) and the rollup
-aggregate on (series, bucket); both have map-side partial phases.
+applies the number rule and rolls the values up. Samples are dealt out once, by
+series and clock hour; the last-write aggregate and rollups up to the hour
+find their rows in place.
 """
 
 from __future__ import annotations

@@ -44,11 +44,9 @@ def snapshot_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def index_hour_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot samples each hour-index entry lists; listed times without a snapshot give nothing."""
     entries = stores.time_index_entries(read_table(spark, tables_dir, "time_index"))
-    cells = stores.snapshot_cells(read_table(spark, tables_dir, "device_snapshots"))
-    joined = entries.join(cells, ["device_type", "serial", "time_text"], "inner")
-    return joined.select(
-        "index_hour", "device_type", "serial", "metric", "component", "ts", parse_value(F.col("value_text")).alias("value")
-    )
+    snapshots = stores.snapshot_keys(read_table(spark, tables_dir, "device_snapshots"))
+    listed = entries.join(snapshots, ["device_type", "serial", "time_text"])
+    return stores.typed_snapshot_cells(listed, "index_hour")
 
 
 def hourly_count_max_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,6 +108,41 @@ def series_store_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
+# ------------------------------------------------------------ comparing stores
+
+
+def reconcile_sample_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One history of the landing table and both stores: which of them hold a sample, and whether their values differ.
+
+    The three are stacked and grouped once by series and time. Serials and
+    metric aliases of the per-series store are brought to the landing form.
+    """
+    landing = read_table(spark, tables_dir, "perf_samples").select(*SERIES, "ts", parse_value(F.col("value")).alias("value"), "seq")
+    snapshots = stores.snapshot_samples(read_table(spark, tables_dir, "device_snapshots"))
+    full_names = read_table(spark, tables_dir, "monitor_list").groupBy("alias").agg(F.min("file_name").alias("file_name"))
+    points = stores.series_store_samples(read_table(spark, tables_dir, "series_store")).withColumn("serial", strings.pad_serial(F.col("serial")))
+    series = points.join(bounded_broadcast(full_names), F.col("metric") == F.col("alias"), "left").withColumn(
+        "metric", F.coalesce(strings.metric_of_csv(F.col("file_name")), F.col("metric"))
+    ).select(*snapshots.columns)
+    stacked = landing.withColumn("store", F.lit("landing"))
+    for name, samples in (("snapshots", snapshots), ("series", series)):
+        stacked = stacked.unionByName(samples.withColumn("store", F.lit(name)), allowMissingColumns=True)
+
+    def of(store: str, column: str):
+        return F.when(F.col("store") == store, F.col(column))
+
+    values = ["landing_value", "snapshot_value", "series_value"]
+    dealt = stacked.filter(F.col("ts").isNotNull()).withColumn("hour", times.bucket_of(F.col("ts"), "hour")).repartition(*SERIES, "hour")
+    return dealt.groupBy(*SERIES, "hour", "ts").agg(
+        *(F.bool_or(F.col("store") == name).alias(f"in_{name}") for name in ("landing", "snapshots", "series")),
+        F.max_by("value", of("landing", "seq")).alias("landing_value"),
+        F.max(of("snapshots", "value")).alias("snapshot_value"),
+        F.max(of("series", "value")).alias("series_value"),
+    ).drop("hour").withColumn("conflict", F.coalesce(F.least(*values) < F.greatest(*values), F.lit(False))).select(
+        *SERIES, "ts", "in_landing", "in_snapshots", "in_series", *values, "conflict"
+    )
+
+
 # ------------------------------------------------------------ loading stores
 
 
@@ -131,12 +164,11 @@ def series_store_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         strings.series_key(F.col("serial_plain"), flag, F.col("component")).alias("series_key"),
         "ts",
         "cell",
-        "modification_time",
-        "path",
+        F.struct("modification_time", "path", "line_no", "cell_no").alias("arrival"),
     )
     latest = keyed.groupBy("series_key", "ts").agg(
-        F.max_by("cell", F.struct("modification_time", "path")).alias("v"),
-        F.max("modification_time").alias("written"),
+        F.max_by("cell", "arrival").alias("v"),
+        F.max("arrival.modification_time").alias("written"),
     )
     return latest.groupBy("series_key").agg(
         F.sort_array(F.collect_list(F.struct(F.date_format("ts", times.STORE_TIME_FORMAT).alias("t"), F.col("v")))).alias("points"),
@@ -158,7 +190,7 @@ def snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monitored export files as snapshot store rows; the latest file wins a repeated cell."""
     cells = _export_cells(spark, tables_dir, monitored_only=True)
     latest = cells.groupBy("serial", "metric", "ts", "component").agg(
-        F.max_by(parse_value(F.col("cell")), F.struct("modification_time", "path")).alias("value")
+        F.max_by(parse_value(F.col("cell")), F.struct("modification_time", "path", "line_no", "cell_no")).alias("value")
     )
     grouped = latest.groupBy("serial", "metric", "ts").agg(
         F.sort_array(F.collect_list(F.struct("component", "value"))).alias("cells")

@@ -1,18 +1,23 @@
-"""Jobs that watch the devices: total load, unusual load and missed pulls, from the sample landing table."""
+"""Jobs that watch the devices: load and workload, unusual load, missed pulls and failing optics."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sanpulse.functions.numbers import TOTAL_TYPE, exact_mean_2dp
-from sanpulse.functions.times import utc_day
+from sanpulse.functions.numbers import NO_IO_SENTINEL, TOTAL_TYPE, exact_mean_2dp
+from sanpulse.functions.peaks import peak_key, peak_time, peak_value
+from sanpulse.functions.strings import is_sfp
+from sanpulse.functions.times import bucket_of, utc_day
 from sanpulse.operators import rollups
 from sanpulse.operators.samples import valued_samples
 from sanpulse.schema import SERIES
+from sanpulse.sources import stores
 from sanpulse.sources.tables import read_table
 
 LOAD_METRICS = ("Port_IOPS", "Port_KBPS", "LDEV_IOPS", "throughput")
+PORT = ["device_type", "serial", "component"]
+MICROS_PER_DAY = 86_400_000_000
 DEVICE_METRIC = ["device_type", "serial", "metric"]
 
 
@@ -83,3 +88,59 @@ def missed_pulls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return steps.withColumn("missed", intervals - 1).filter(F.col("missed") >= 1).select(
         *DEVICE_METRIC, "last_before", "first_after", "missed", F.when(F.col("device_type") == "array", asked).alias("request_range")
     )
+
+
+def optics_decline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend per day and lowest reading of each port's optical power, beside how often the port counted CRC errors.
+
+    The trend is the least-squares line through all readings; a port needs
+    readings on two days to have one.
+    """
+    perf = read_table(spark, tables_dir, "perf_samples")
+    lowest = peak_key(F.col("value"), F.col("ts"), True)
+    power = valued_samples(perf.filter(is_sfp(F.col("metric")))).groupBy(*SERIES).agg(
+        F.count("value").alias("n"),
+        F.max(lowest).alias("lowest"),
+        (F.regr_slope(F.col("value").cast("double"), F.unix_micros("ts").cast("double")) * MICROS_PER_DAY).alias("slope_per_day"),
+        F.min("ts").alias("first"),
+        F.max("ts").alias("last"),
+    )
+    errors = valued_samples(perf.filter(F.col("metric") == "CRC")).filter(F.col("value") > 0).groupBy(*PORT).agg(F.count("ts").alias("crc_times"))
+    return power.filter(utc_day(F.col("first")) < utc_day(F.col("last"))).join(errors, PORT, "left").select(
+        *SERIES,
+        "n",
+        peak_value(F.col("lowest"), True).alias("lowest"),
+        peak_time(F.col("lowest")).alias("lowest_ts"),
+        "slope_per_day",
+        F.coalesce("crc_times", F.lit(0)).cast("bigint").alias("crc_times"),
+    )
+
+
+def port_workload_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each port's requests, throughput, request size and response time per hour, from the snapshot store.
+
+    Response time is weighted by the requests it applies to; moments without
+    requests, marked by a response of -3, have none.
+    """
+    metrics = {"Port_IOPS": "iops", "Port_KBPS": "kbps", "Port_Response": "reply"}
+    samples = stores.snapshot_samples(read_table(spark, tables_dir, "device_snapshots")).filter(F.col("metric").isin(*metrics) & F.col("ts").isNotNull())
+    dealt = samples.withColumn("hour", bucket_of(F.col("ts"), "hour")).repartition(*PORT, "hour")
+    moments = dealt.groupBy(*PORT, "hour", "ts").agg(*(F.max(F.when(F.col("metric") == m, F.col("value"))).alias(c) for m, c in metrics.items()))
+    readings = moments.filter(F.col("iops").isNotNull() & F.col("kbps").isNotNull())
+    weight = F.when((F.col("iops") > 0) & (F.col("reply") != NO_IO_SENTINEL), F.col("iops").cast("double"))
+    hours = readings.groupBy(*PORT, "hour").agg(
+        F.count("ts").alias("n"),
+        F.sum("iops").cast(TOTAL_TYPE).alias("iops"),
+        F.sum("kbps").cast(TOTAL_TYPE).alias("kbps"),
+        F.sum(weight * F.col("reply").cast("double")).alias("waited"),
+        F.sum(weight).alias("weight"),
+    )
+    return hours.select(
+        *PORT,
+        "hour",
+        "n",
+        exact_mean_2dp(F.col("iops"), F.col("n")).alias("avg_iops"),
+        exact_mean_2dp(F.col("kbps"), F.col("n")).alias("avg_kbps"),
+        F.when(F.col("iops") != 0, F.col("kbps").cast("double") / F.col("iops").cast("double")).alias("kb_per_io"),
+        (F.col("waited") / F.col("weight")).alias("response"),
+    )

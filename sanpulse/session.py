@@ -17,6 +17,8 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
+ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = str(64 * 1024 * 1024)
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "sanpulse") -> SparkSession:
@@ -32,7 +34,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
+        .config(ARROW_BATCH_LIMIT, ARROW_BATCH_BYTES)
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -45,6 +47,11 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Keep batches of large rows (archives) within a Python worker's memory, in sessions built elsewhere too."""
+    spark.conf.set(ARROW_BATCH_LIMIT, ARROW_BATCH_BYTES)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 

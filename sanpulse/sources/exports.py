@@ -101,15 +101,15 @@ def data_rows(files: DataFrame) -> DataFrame:
 
 
 def cells(rows: DataFrame) -> DataFrame:
-    """One row per data cell: `component` from the header, `cell` the trimmed text or NULL."""
+    """One row per data cell: `component` from the header, `cell` the trimmed text or NULL, `cell_no` its place in the line."""
     pairs = F.filter(
         F.transform(
             F.col("header"),
-            lambda h, j: F.struct(j.alias("pos"), h.alias("component"), F.get(F.col("cells"), j).alias("cell")),
+            lambda h, j: F.struct(j.alias("cell_no"), h.alias("component"), F.get(F.col("cells"), j).alias("cell")),
         ),
-        lambda p: p["pos"] >= 2,
+        lambda p: p["cell_no"] >= 2,
     )
-    return rows.select("*", F.inline(pairs)).drop("pos", "cells", "header")
+    return rows.select("*", F.inline(pairs)).drop("cells", "header")
 
 
 def typed_cells(rows: DataFrame) -> DataFrame:
@@ -181,16 +181,19 @@ def manifest(files: DataFrame) -> DataFrame:
     )
 
 
-def with_arrival_seq(files: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+def with_arrival_seq(files: DataFrame, order: list[str]) -> DataFrame:
     """Add `seq`, growing with the given columns (e.g. modification_time, then path).
 
-    The files are range-partitioned and sorted on the order columns, so the
-    ids `monotonically_increasing_id` hands out follow that order across
-    partitions. This is one distributed sort of the file rows; no task sees
-    more than its range.
+    Only the order columns are sorted and numbered. The numbers are then
+    joined back, so file contents stay where they were read unless there are
+    too many files to broadcast their numbers.
     """
-    ranged = files.repartitionByRange(partitions, *order) if partitions else files.repartitionByRange(*order)
-    return ranged.sortWithinPartitions(*order).withColumn("seq", F.monotonically_increasing_id())
+    keys = files.select(*(F.col(c).alias(f"_{c}") for c in order)).distinct()
+    sort = [f"_{c}" for c in order]
+    numbered = keys.repartitionByRange(*sort).sortWithinPartitions(*sort).withColumn("seq", F.monotonically_increasing_id())
+    numbers = bounded_broadcast(numbered, staged=True)
+    same = [files[c].eqNullSafe(numbers[f"_{c}"]) for c in order]
+    return files.join(numbers, same).drop(*sort)
 
 
 def normalize_serials(files: DataFrame) -> DataFrame:

@@ -30,26 +30,17 @@ def snapshot_keys(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_cells(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot cell: device_type, serial, metric, component, time text, ts and value text."""
-    return snapshot_keys(snapshots).select(
-        "device_type", "serial", "metric", "time_text", "ts", F.inline(F.col("cells"))
-    ).select(
-        "device_type",
-        "serial",
-        "metric",
-        F.col("port").alias("component"),
-        "time_text",
-        "ts",
-        F.col("value").alias("value_text"),
+def typed_snapshot_cells(keyed: DataFrame, *keep: str) -> DataFrame:
+    """One typed sample per cell of snapshots with split keys; columns named in `keep` come first."""
+    facts = [*keep, "device_type", "serial", "metric", "ts"]
+    return keyed.select(*facts, F.inline("cells")).select(
+        *facts[:-1], F.col("port").alias("component"), "ts", parse_value(F.col("value")).alias("value")
     )
 
 
 def snapshot_samples(snapshots: DataFrame) -> DataFrame:
     """One typed sample per snapshot cell; a snapshot stored twice gives its cells twice."""
-    return snapshot_cells(snapshots).select(
-        "device_type", "serial", "metric", "component", "ts", parse_value(F.col("value_text")).alias("value")
-    )
+    return typed_snapshot_cells(snapshot_keys(snapshots))
 
 
 def series_points(series: DataFrame) -> DataFrame:

@@ -6,14 +6,17 @@ All file contents here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import io
 import re
+import zipfile
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from sanpulse import schema
 from sanpulse.operators import rollups
-from sanpulse.plans import ingest_jobs
+from sanpulse.plans import ingest_jobs, store_jobs
+from sanpulse.session import ship_package
 from sanpulse.sources import exports
 from sanpulse.sources.tables import read_table
 
@@ -236,3 +239,46 @@ def test_manifest_row_counts_match_a_hand_count(spark, data_root):
         expected = {r.path: _data_rows_by_hand(r.content) for r in files.collect() if r.path.endswith(".csv")}
         got = {r.path: r.data_rows for r in exports.manifest(files).collect()}
         assert got == expected
+
+
+def _zip(entries):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for name, content in entries:
+            archive.writestr(name, content)
+    return buffer.getvalue()
+
+
+def test_rollups_of_files_and_archives_count_overlaps_once(spark, scratch):
+    """The later delivery of a cell counts, even when it is junk; loading a file twice changes nothing."""
+    ship_package(spark)
+    later = GOLDEN.replace(",9,-3", ",19,-3").replace(",21,-3", ",n/a,-3")
+    path = "exports/70001/pull_1/Port_dat/Port_Response.csv"
+    files = _files(spark, [(path, GOLDEN), ("exports/70002/pull_2/Port_dat/Port_IOPS.csv", DIRTY)])
+    when = dt.datetime(2024, 3, 5, 11)
+    blobs = [("a.zip", when, _zip([("Port_dat/Port_Response.csv", later)])), ("b.zip", when, b"no archive")]
+    archives = spark.createDataFrame([(p, t, len(b), b) for p, t, b in blobs], schema.TABLES["export_archives"])
+    out = {}
+    for run, given in (("once", files), ("twice", files.unionByName(files))):
+        paths = ingest_jobs.load_exports_to_rollups(given, archives, NAMES, f"{scratch}/{run}")
+        rows = spark.read.parquet(paths["rollups"]).filter("metric = 'Port_Response' and component = 'P1-A'").collect()
+        out[run] = {(r.grain, r.bucket.strftime("%H:%M")): (r.n, r.avg, r.peak, r.peak_ts.strftime("%H:%M")) for r in rows}
+    assert out["once"] == out["twice"] == {
+        ("10min", "09:50"): (2, 59.5, Decimal("100"), "09:59"),
+        ("10min", "10:00"): (2, 40.0, Decimal("40"), "10:01"),
+        ("hour", "09:00"): (2, 59.5, Decimal("100"), "09:59"),
+        ("hour", "10:00"): (2, 40.0, Decimal("40"), "10:01"),
+        ("day", "00:00"): (4, 49.75, Decimal("100"), "10:01"),
+    }
+    assert [r.path for r in spark.read.parquet(paths["bad_archives"]).collect()] == ["b.zip"]
+    assert {r.time_text for r in spark.read.parquet(paths["bad_rows"]).collect()} == {"2024/03/05 24:00"}
+
+
+def test_last_cell_of_a_repeated_time_is_loaded(spark, scratch):
+    """A file that repeats a time and a component keeps the later line and cell in the snapshot store."""
+    content = GOLDEN.replace('"5","2024/03/05 10:02"', '"5","2024/03/05 10:01"')
+    _files(spark, [("exports/a/p/Port_dat/Port_Response.csv", content)]).write.parquet(f"{scratch}/export_files.parquet")
+    listed = spark.createDataFrame([("Port_Response.csv", "PR", True)], schema.TABLES["monitor_list"])
+    listed.write.parquet(f"{scratch}/monitor_list.parquet")
+    rows = {r.ts.strftime("%H:%M"): r.cells for r in store_jobs.snapshot_rows(spark, scratch).collect()}
+    assert {c.component: c.value for c in rows["10:01"]} == {"P1-A": Decimal("21"), "B1.P2(X)": Decimal("-3")}
