@@ -143,13 +143,15 @@ def ingest_export_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_values(rows: DataFrame) -> DataFrame:
-    """One value per series and ts from parsed data rows of files and archives.
+    """One value per series and ts from parsed data rows: the cell that arrived last counts, even when it is NULL.
 
-    The cell of the latest file or archive counts, even when it is NULL; on
-    equal times the later path, entry name, line and cell.
+    Arrival is file (`seq`), line and cell, packed into one number as wide as
+    the largest of each needs, so the plan stays a hash aggregate.
     """
+    wide = "decimal(38,0)"
+    within = F.col("line_no").cast("bigint") * F.lit(10**9) + F.col("cell_no")
+    arrival = (F.col("seq").cast("decimal(19,0)") * F.lit(10**18).cast("decimal(19,0)") * F.lit(10) + within.cast("decimal(19,0)")).cast(wide)
     cells = exports.typed_cells(rows).withColumns({"device_type": F.lit("array"), "hour": times.bucket_of(F.col("ts"), "hour")})
-    arrival = F.struct("modification_time", "source_path", "entry", "line_no", "cell_no")
     dealt = cells.select(*SERIES, "hour", "ts", "value", arrival.alias("arrival")).repartition(*SERIES, "hour")
     return dealt.groupBy(*SERIES, "hour", "ts").agg(F.max_by("value", "arrival").alias("value")).drop("hour")
 
@@ -162,7 +164,8 @@ def load_exports_to_rollups(files: DataFrame, archives: DataFrame, names: list[s
         {"source_path": F.col("path"), "entry": F.lit(""), "file_name": strings.base_name(F.col("path"))}
     )
     packed = zips.entry_files(entries).withColumnRenamed("archive_path", "source_path")
-    rows = exports.data_rows(exports.file_facts(loose.select(*facts).unionByName(packed.select(*facts)), F.col("file_name")))
+    together = exports.with_arrival_seq(loose.select(*facts).unionByName(packed.select(*facts)), ["modification_time", "source_path", "entry"])
+    rows = exports.data_rows(exports.file_facts(together, F.col("file_name")))
     paths = {name: f"{out_dir}/{name}" for name in ("samples", "rollups", "bad_rows", "bad_archives")}
     write_quarantine(zips.unreadable(entries), paths["bad_archives"])
     write_quarantine(exports.bad_time_rows(rows), paths["bad_rows"])

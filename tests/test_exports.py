@@ -274,6 +274,17 @@ def test_rollups_of_files_and_archives_count_overlaps_once(spark, scratch):
     assert {r.time_text for r in spark.read.parquet(paths["bad_rows"]).collect()} == {"2024/03/05 24:00"}
 
 
+def test_latest_value_follows_file_then_line_then_cell(spark):
+    """Made-up rows with the largest file numbers and line numbers there can be."""
+    big = 2**63 - 1
+    rows = [(big - 1, 2**31 - 1, ["n", "t", "7", "8"]), (big, 3, ["n", "t", "1", "2"]), (big, 4, ["n", "t", "5", "junk"]), (big, 2, ["n", "t", "9", "9"])]
+    parsed = spark.createDataFrame(rows, "seq bigint, line_no int, cells array<string>").selectExpr(
+        "*", "array('No.', 'time', 'A', if(line_no = 4, 'A', 'B')) AS header", "'s' AS serial", "'m' AS metric", "timestamp'2024-03-05 10:00:00' AS ts"
+    )
+    got = {r.component: r.value for r in ingest_jobs.latest_values(parsed).collect()}
+    assert got == {"A": None, "B": Decimal("2")}
+
+
 def test_last_cell_of_a_repeated_time_is_loaded(spark, scratch):
     """A file that repeats a time and a component keeps the later line and cell in the snapshot store."""
     content = GOLDEN.replace('"5","2024/03/05 10:02"', '"5","2024/03/05 10:01"')
