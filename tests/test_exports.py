@@ -11,6 +11,7 @@ import re
 import zipfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from sanpulse import schema
@@ -274,6 +275,29 @@ def test_rollups_of_files_and_archives_count_overlaps_once(spark, scratch):
     assert {r.time_text for r in spark.read.parquet(paths["bad_rows"]).collect()} == {"2024/03/05 24:00"}
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_samples_behind_rollups_match_brute_force(spark, data_root, scratch, folder):
+    """Files and archives parsed one by one in order of arrival, each overwriting what came before."""
+    ship_package(spark)
+    files, archives, listed = (read_table(spark, str(data_root / folder), name) for name in ("export_files", "export_archives", "monitor_list"))
+    names = sorted({r.file_name for r in listed.filter("monitored").collect()})
+    arrivals = [(r.modification_time, r.path, "", r.path, r.content) for r in files.collect()]
+    for r in archives.collect():
+        try:
+            with zipfile.ZipFile(io.BytesIO(r.content)) as archive:
+                wanted = [e for e in archive.namelist() if e.rsplit("/", 1)[-1] in names]
+                arrivals += [(r.modification_time, r.path, e, e, archive.read(e).decode()) for e in wanted]
+        except zipfile.BadZipFile:
+            continue
+    expected = {}
+    for *_, name, content in sorted(arrivals):
+        if name.endswith(".csv") and name.rsplit("/", 1)[-1] in names:
+            expected.update({cell[:-1]: cell[-1] for cell in _parse_by_hand(name, content)})
+    paths = ingest_jobs.load_exports_to_rollups(files, archives, names, scratch)
+    got = [((r.serial, r.metric, r.component, r.ts), r.value) for r in spark.read.parquet(paths["samples"]).collect()]
+    assert len(got) == len(expected) and dict(got) == expected
+
+
 def test_latest_value_follows_file_then_line_then_cell(spark):
     """Made-up rows with the largest file numbers and line numbers there can be."""
     big = 2**63 - 1

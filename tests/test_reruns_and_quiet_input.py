@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sanpulse import schema
 from sanpulse.functions.numbers import double_to_2dp_text
-from sanpulse.plans import ingest_jobs, rollup_jobs, sample_jobs, store_jobs, stream_jobs, table_jobs
+from sanpulse.plans import ingest_jobs, rollup_jobs, sample_jobs, store_jobs, stream_jobs, table_jobs, watch_jobs
 from sanpulse.sinks.writers import write_bulk_text
 
 START = datetime(2024, 3, 5, 10)
@@ -66,10 +66,20 @@ def test_late_hours_are_replaced_and_others_stay(spark, scratch):
 
 
 def test_empty_tables_give_empty_results(spark, scratch):
-    for name in ("perf_samples", "export_files", "device_snapshots"):
+    for name in ("perf_samples", "export_files", "export_archives", "device_snapshots", "series_store"):
         spark.createDataFrame([], schema.TABLES[name]).write.parquet(f"{scratch}/{name}.parquet")
     spark.createDataFrame([("a.csv", None, True)], schema.TABLES["monitor_list"]).write.parquet(f"{scratch}/monitor_list.parquet")
-    for job in (stream_jobs.stream_export_ingest, table_jobs.raw_table_hourly_upsert, store_jobs.snapshot_rollup_backfill):
+    quiet = (
+        stream_jobs.stream_export_ingest,
+        table_jobs.raw_table_hourly_upsert,
+        store_jobs.snapshot_rollup_backfill,
+        store_jobs.reconcile_sample_stores,
+        ingest_jobs.ingest_export_archives,
+        ingest_jobs.exports_to_rollups,
+        watch_jobs.optics_decline,
+        watch_jobs.port_workload_hourly,
+    )
+    for job in quiet:
         assert job(spark, scratch).count() == 0
 
 
