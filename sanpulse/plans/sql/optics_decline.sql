@@ -11,7 +11,7 @@ WITH ranked AS (
 ), power AS (
     SELECT device_type, serial, metric, component, count(*) AS n, min(v) AS lowest,
            first(ts ORDER BY v, ts DESC) AS lowest_ts,
-           regr_slope(v::DOUBLE, epoch_us(ts) / 86400000000.0) AS slope_per_day
+           regr_slope(v::DOUBLE, (epoch_us(ts) - (SELECT epoch_us(min(ts)) FROM s)) / 86400000000.0) AS slope_per_day
     FROM s WHERE v IS NOT NULL AND contains(metric, 'SFP')
     GROUP BY ALL HAVING count(DISTINCT ts::DATE) >= 2
 )

@@ -97,11 +97,15 @@ def optics_decline(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings on two days to have one.
     """
     perf = read_table(spark, tables_dir, "perf_samples")
+    optics = perf.filter(is_sfp(F.col("metric")))
+    # Times count from the first reading: as doubles since 1970 they would leave the slope too few digits.
+    start = optics.agg(F.min(F.unix_micros("ts"))).first()[0] or 0
+    elapsed = (F.unix_micros("ts") - F.lit(start)).cast("double")
     lowest = peak_key(F.col("value"), F.col("ts"), True)
-    power = valued_samples(perf.filter(is_sfp(F.col("metric")))).groupBy(*SERIES).agg(
+    power = valued_samples(optics).groupBy(*SERIES).agg(
         F.count("value").alias("n"),
         F.max(lowest).alias("lowest"),
-        (F.regr_slope(F.col("value").cast("double"), F.unix_micros("ts").cast("double")) * MICROS_PER_DAY).alias("slope_per_day"),
+        (F.regr_slope(F.col("value").cast("double"), elapsed) * MICROS_PER_DAY).alias("slope_per_day"),
         F.min("ts").alias("first"),
         F.max("ts").alias("last"),
     )
