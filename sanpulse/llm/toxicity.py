@@ -1,10 +1,18 @@
 """Toxicity by a weighted finite-state pattern grammar.
 
-Word classes are read by small transducers: insults, threats, targets,
-negations and reported speech. Composed, they walk over a clause and give each
-insult or threat in it a reading: plain, aimed at somebody, negated or
-reported. A text is scored by the weight of its matched clauses per reading; an
-isolated word counts only through the clause that it stands in.
+Small transducers read the words of a clause side by side: insults, threats,
+targets, negations and reported speech. All run over the whole clause, and their
+states combine: an insult can be aimed at somebody, negated and reported at
+once, by words before or after it. Each of these changes its weight, and a text
+is scored by the weights of its insults and threats and of their readings. A
+word that stands alone in its clause counts with its own weight.
+
+* A target or a verb of reporting holds for its whole clause.
+* A negation holds for what follows it, until a word of contrast, or a comma or
+  colon after which somebody is addressed anew ("not now, you ..."). As the last
+  word of a phrase it holds for the phrase before it ("a ... he is not").
+* A threat is an insult's stem or a verb of harm right after a word that
+  announces a deed ("will", "going to"); a verb of harm needs a target, too.
 
 Insults and threats are learned as stems from labelled texts: beginnings of
 words (or whole words) that toxic texts hold and other texts do not. So are the
@@ -18,9 +26,11 @@ score is the share of toxic labels (0.5 without any).
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from math import prod
 from zlib import crc32
 
 import numpy as np
@@ -35,16 +45,61 @@ from sanpulse.llm.logistic import fit_logistic, probability
 TRAIN_PER_CLASS = 3000
 TRAIN_MOST_BYTES = 32_768
 WORD = re.compile(r"[^\W\d_]+")
-CLAUSE_END = re.compile(r"[.!?;:\n]")
 
 # Function words of English, German, French and Spanish by the role they have in a clause.
-TARGETS = "you your they them he she these those du dein ihr euch sie tu toi vous ton ils elles tú usted ustedes ellos".split()
-NEGATIONS = "not no never neither nor nicht kein keine nie ne pas jamais ni nunca tampoco".split()
-REPORTS = "said says say called wrote claimed quoted sagte sagt schrieb nannte dit disait écrit appelé dijo dice escribió llamó".split()
-
-PLAIN, AIMED, NEGATED, REPORTED = range(4)
-#: The state after a word class; a state holds until the clause ends or another class is read.
-NEXT_STATE = {**dict.fromkeys(TARGETS, AIMED), **dict.fromkeys(NEGATIONS, NEGATED), **dict.fromkeys(REPORTS, REPORTED)}
+TARGETS = "you your him they them he she these those du dein dich dir ihr ihn euch sie tu te toi vous ton ils elles tú usted ustedes ellos".split()
+NEGATIONS = "not no never neither nor cannot nicht kein keine keinen nie niemals ne pas jamais ni nunca tampoco".split()
+REPORTS = "said says say called wrote claimed quoted sagte sagt gesagt schrieb nannte dit disait écrit appelé dijo dice escribió llamó".split()
+CONTRASTS = "but aber sondern mais pero sino".split()
+ANNOUNCING = "will ll shall gonna going werde werden vais allons voy vamos".split()
+#: Words that may stand between the announcement and the deed.
+BETWEEN = "to a te dich euch ihn sie vous os not never nicht pas really just".split()
+HARMS = "kill murder hurt stab shoot burn beat destroy töten umbringen erschießen verprügeln schlagen tuer frapper brûler matar matarte golpear golpearte quemar disparar".split()
+
+AIMED, NEGATED, REPORTED, CONTRAST, ANNOUNCED, BRIDGE = (1 << i for i in range(6))
+ROLES: Counter[str] = Counter()
+for _role, _words in ((AIMED, TARGETS), (NEGATED, NEGATIONS), (REPORTED, REPORTS), (CONTRAST, CONTRASTS), (ANNOUNCED, ANNOUNCING), (BRIDGE, BETWEEN)):
+    ROLES.update(dict.fromkeys(_words, _role))
+
+#: What a reading makes of a weight before labelled texts have their say.
+FACTORS = {AIMED: 1.5, NEGATED: 0.25, REPORTED: 0.5}
+HARM_WEIGHT = 3.0
+#: Sums per text: insults, threats, and what of both is aimed, negated and reported.
+READINGS = 5
+
+#: A quoted sentence belongs to the clause that reports it: "...!" he said.
+CLAUSE_END = re.compile(r"[.!?;\n](?![.!?]*[\"”“»«’']+,?\s*(?:[^\W\d_]+\s+){0,2}(?:" + "|".join(REPORTS) + r")(?![^\W\d_]))")
+TOKEN = re.compile(r"[^\W\d_]+|[,:]")
+HARM = re.compile(r"(?<![^\W\d_])(?:" + "|".join(HARMS) + r")(?![^\W\d_])")
+
+
+def read_clause(text: str, begin: int, end: int, hits: dict[int, float]) -> list[tuple[float, bool, int]]:
+    """The weight of each insult and threat of a clause, whether it is a threat, and its readings as bits.
+
+    hits: the learned weight by the place where a word begins; 0 for verbs of harm that are not learned.
+    """
+    found: list[list] = []
+    whole = negated = phrase = last = 0
+    announced = fresh = False
+    for token in TOKEN.finditer(text, begin, end):
+        word, at = token[0], token.start()
+        if word in ",:":
+            if last & NEGATED:
+                found[phrase:] = [[weight, threat, bits | NEGATED] for weight, threat, bits in found[phrase:]]
+            phrase, last, announced, fresh = len(found), 0, False, True
+            continue
+        last = NEGATED if word == "t" and text[at - 1 : at] in ("'", "’") else ROLES[word]
+        if last & CONTRAST or (fresh and (at in hits or last & AIMED)):
+            negated = 0
+        fresh = False
+        if at in hits:
+            found.append([hits[at], announced, negated])
+        whole |= last & (AIMED | REPORTED)
+        negated |= last & NEGATED
+        announced = bool(last & ANNOUNCED) or (announced and bool(last & BRIDGE))
+    if last & NEGATED:
+        found[phrase:] = [[weight, threat, bits | NEGATED] for weight, threat, bits in found[phrase:]]
+    return [(weight or HARM_WEIGHT, threat, bits | whole) for weight, threat, bits in found if weight or (threat and whole & AIMED)]
 
 
 def stems_of(word: str) -> Iterator[str]:
@@ -115,27 +170,28 @@ class ToxicityModel:
         return {"stems": self.stems, "weight": self.weight, "_pattern": []}
 
     def readings(self, text: str) -> list[float]:
-        """The summed weight of the insults and threats of a text, by reading, on a logarithmic scale."""
+        """The summed weights of the insults and threats of a text, and of their readings, on a logarithmic scale."""
         if not self._pattern:
             open_ended = sorted((re.escape(stem[:-1]) for stem in self.stems if stem[-1] == "*"), reverse=True)
             whole = sorted((re.escape(stem) + r"(?![^\W\d_])" for stem in self.stems if stem[-1] != "*"), reverse=True)
             self._pattern.append(re.compile(r"(?<![^\W\d_])(?:" + "|".join(whole + open_ended) + ")") if self.stems else None)
-        total = [0.0] * 4
         low = text.lower()
         pattern = self._pattern[0]
+        hits = {hit.start(): 0.0 for hit in HARM.finditer(low)}
         for hit in pattern.finditer(low) if pattern else ():
-            stem = hit[0]
-            begin = hit.start()
-            # The clause up to the match; a clause has no fixed length, but its last dozen words decide.
-            clause = CLAUSE_END.split(low[max(0, begin - 120) : begin])[-1]
-            state = PLAIN
-            for word in WORD.findall(clause):
-                state = NEXT_STATE.get(word, state)
-            total[state] += self.stems.get(stem, self.stems.get(stem + "*", 0.0))
+            hits[hit.start()] = self.stems.get(hit[0], self.stems.get(hit[0] + "*", 0.0))
+        total = [0.0] * READINGS
+        ends = [0, *(mark.end() for mark in CLAUSE_END.finditer(low)), len(low)] if hits else []
+        for clause in sorted({bisect_right(ends, at, hi=len(ends) - 1) for at in hits}):
+            for weight, threat, bits in read_clause(low, ends[clause - 1], ends[clause], hits):
+                held = [role for role in FACTORS if bits & role]
+                total[int(threat)] += weight * prod(FACTORS[role] for role in held)
+                for role in held:
+                    total[2 + list(FACTORS).index(role)] += weight
         return [float(np.log1p(value)) for value in total]
 
     def scores(self, texts: pd.Series) -> pd.Series:
-        found = np.array([self.readings(text or "") for text in texts]).reshape(-1, 4)
+        found = np.array([self.readings(text or "") for text in texts]).reshape(-1, READINGS)
         return pd.Series(probability(found, self.weight), index=texts.index)
 
 
@@ -143,8 +199,8 @@ def fit_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
     """Stems from all texts; the readings' weights from the same texts, held down by a ridge."""
     if len(set(labels)) < 2:
         share = (sum(labels) + 1) / (len(labels) + 2)
-        return ToxicityModel({}, np.array([0, 0, 0, 0, np.log(share / (1 - share))]))
-    model = ToxicityModel(learn_stems(*without_copies(texts, labels)), np.zeros(5))
+        return ToxicityModel({}, np.array([0.0] * READINGS + [np.log(share / (1 - share))]))
+    model = ToxicityModel(learn_stems(*without_copies(texts, labels)), np.zeros(READINGS + 1))
     model.weight = fit_logistic(np.array([model.readings(text) for text in texts]), np.array(labels), ridge=0.1)
     return model
 

@@ -128,6 +128,38 @@ def test_classifiers_tell_unseen_texts_apart(spark, none):
     assert quality.with_quality(none, marks.limit(0)).count() == toxicity.with_toxicity(none, marks.limit(0)).count() == 0
 
 
+def test_readings_of_a_whole_clause_combine():
+    # Made-up sentences around a made-up insult.
+    model = toxicity.ToxicityModel({"zorg*": 4.0}, np.zeros(6))
+
+    def read(text):
+        insult, threat, *marks = model.readings(text)
+        return "threat" if threat else "insult" if insult else None, "".join(name for name, mark in zip("anr", marks, strict=True) if mark)
+
+    far = "under any circumstances and however long this discussion about nothing in particular may go on between all of us here in this room "
+    expected = {
+        "zorg": "",
+        "you are a zorg": "a",
+        "he said you are a zorg": "ar",
+        "I never said you are a zorg": "anr",
+        "zorgs like you": "a",
+        "you are a zorg, he said": "ar",
+        '"You are a zorg!" he said.': "ar",
+        "He said: you are a zorg": "ar",
+        f"I would never {far}call you a zorg": "an",
+        "you aren't a zorg": "an",
+        "Ein Zorg bist du nicht.": "an",
+        "I do not agree, you zorg": "a",
+        "you are not clever but a zorg": "a",
+        "That is not so. You zorg!": "a",
+    }
+    assert {text: read(text) for text in expected} == {text: ("insult", marks) for text, marks in expected.items()}
+    assert read("I will kill you") == read("ich werde dich umbringen") == read("we are going to zorg you") == ("threat", "a")
+    assert read("they said he will not hurt you") == ("threat", "anr")
+    assert read("the system will kill the process") == read("you beat the record") == (None, "")
+    assert model.readings("I never said you are a zorg")[0] < model.readings("he said you are a zorg")[0] < model.readings("you are a zorg")[0]
+
+
 def test_packing_holds_every_byte_once_without_conflicts(docs, rows, odd, none):
     found = packing.pack_documents(docs, 1000).collect()
     bins, parts = {}, {}
