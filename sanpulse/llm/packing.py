@@ -5,15 +5,17 @@ its own, and its rest is packed like a short one. From the largest rest to the
 smallest, each goes to the bin with the least room that is enough and in which
 nothing conflicts with it: bins are kept by their room, and the search goes on
 to the next larger room until a bin is compatible. A bin carries bitmaps of the
-sources and duplicate clusters in it, and takes each of them only once.
+sources and duplicate clusters in it, and takes each of them only once. A cluster
+is a group of near duplicates, which have similar sizes and would otherwise often
+meet in a bin.
 
 Documents are dealt evenly into groups of bounded size, which are packed side by
 side, so no source or cluster decides how much one task has to do. Every byte of
 every document is in exactly one bin.
 
 Defined results for odd input: null and empty texts give one part of no bytes;
-null sources conflict with nothing; texts that differ in letter case only are one
-duplicate cluster; repeated rows are documents of their own.
+null sources conflict with nothing; texts that differ in letter case only never
+share a bin either; repeated rows are documents of their own.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanpulse.llm.common import python_ready, read_table, written
+from sanpulse.llm.simhash import near_duplicates
 
 SEQUENCE_BYTES = 8192
 GROUP_ROWS = 4096
@@ -70,15 +73,16 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_BYTES) -> DataFrame
     """One row per part of a document: bin_id, place (its first byte in the bin), doc_id, part, start (its first byte in the text), n_bytes."""
     python_ready(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    items = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", F.xxhash64(F.lower(text)).alias("cluster"), F.octet_length(text).cast("long").alias("size"))
-    items = written(items, "items")
+    items = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "source", F.xxhash64(F.lower(text)).alias("folded"), F.octet_length(text).cast("long").alias("size"))
+    items = near_duplicates(items, keep=("row", "source", "folded", "size"))
+    items = written(items.select("row", "doc_id", "source", "folded", F.col("component").alias("cluster"), "size"), "items")
     groups = items.count() // GROUP_ROWS + 1
 
     def packed(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("row", ignore_index=True)
         whole = (rows["size"] // capacity).where(rows["size"] % capacity > 0, (rows["size"] // capacity - 1).clip(lower=0))
         rest = rows["size"] - whole * capacity
-        keys = [(None if pd.isna(source) else ("source", source), ("cluster", cluster)) for source, cluster in zip(rows["source"], rows["cluster"], strict=True)]
+        keys = [(None if pd.isna(source) else ("source", source), ("folded", folded), ("cluster", cluster)) for source, folded, cluster in zip(rows["source"], rows["folded"], rows["cluster"], strict=True)]
         bins, places = best_fit(rest.tolist(), keys, capacity)
         last = rows.assign(bin=bins, place=places, part=whole, start=whole * capacity, n_bytes=rest)
         full = rows.loc[rows.index.repeat(whole)]

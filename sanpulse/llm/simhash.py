@@ -115,17 +115,17 @@ def near_groups(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     return found.select(F.col("node").alias("fingerprint"), "component")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """One row per input row: doc_id, text_hash, fingerprint, component_id (the smallest id reachable over links)."""
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per input row: doc_id, text_hash, fingerprint, component_id (the smallest id reachable over links), component (a number of the group, never null) and the columns to keep."""
     python_ready(docs.sparkSession)
-    prints = with_fingerprint(docs.select("doc_id", "text"), "fingerprint", shingle_words)
-    stored = written(prints.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "fingerprint"), "fingerprints")
+    prints = with_fingerprint(docs.select("doc_id", "text", *keep), "fingerprint", shingle_words)
+    stored = written(prints.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "fingerprint", *keep), "fingerprints")
     first = stored.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     groups = first.join(near_groups(stored, most_bits), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     groups = written(groups, "groups")
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(smallest, "component").select("fingerprint", "component_id")
-    return stored.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    named = groups.join(smallest, "component").select("fingerprint", "component_id", "component")
+    return stored.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "component", *keep)
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:

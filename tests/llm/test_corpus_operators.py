@@ -181,6 +181,20 @@ def test_packing_holds_every_byte_once_without_conflicts(docs, rows, odd, none):
     assert packing.pack_documents(odd).count() == odd.count() and packing.pack_documents(none).count() == 0
 
 
+def test_near_copies_never_share_a_sequence(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("aeinrst", k=6)) for _ in range(900)]
+    texts = []
+    for _ in range(6):
+        text = rng.choices(words, k=300)
+        texts += [" ".join([*text[:at], "changed", *text[at + 1 :]]) for at in range(0, 300, 30)]
+    docs = spark.createDataFrame([(i, text, "en", None, len(text)) for i, text in enumerate(texts)], SCHEMA)
+    group = {row.doc_id: row.component_id for row in simhash.near_duplicates(docs).collect()}
+    assert len(set(group.values())) < 30
+    met = Counter((row.bin_id, group[row.doc_id]) for row in packing.pack_documents(docs).collect())
+    assert max(met.values()) == 1
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.best_fit([70, 60, 40, 30], [("a",), ("b",), ("c",), ("d",)], 100) == ([0, 1, 1, 0], [0, 0, 60, 70])
     assert packing.best_fit([70, 60, 30], [("a",), ("b",), ("a",)], 100)[0] == [0, 1, 1]
