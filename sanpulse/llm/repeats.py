@@ -6,7 +6,10 @@ buckets of keys find them:
 
 1. Each window of 50 bytes is named by the smallest hash among its 24-byte
    strings, so equal windows have equal names. Neighbouring windows mostly share
-   their name. Names that only one document has are done with.
+   their name. Names that only one document has are done with. Under a name with
+   very many stretches, as of a passage that stands in ever new surroundings,
+   each window becomes a stretch of its own, named by a hash of its 50 bytes. So
+   its windows spread over all buckets, and equal ones still meet.
 2. For the other names, the stretches of text under a name go to the bucket of
    that name. It sorts their suffixes once and keeps a run-compressed
    Burrows-Wheeler transform, with the smallest document id sampled where a run
@@ -37,6 +40,7 @@ ANCHOR = 24
 NAMED_AT_ONCE = 1 << 14  # what a processor's cache holds
 MOST_WINDOWS = 62
 INDEX_BYTES = 1 << 21
+MOST_STRETCHES = INDEX_BYTES // 64  # under one name; about as many fill an index
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -59,6 +63,23 @@ def window_names(data: np.ndarray) -> np.ndarray:
     return names
 
 
+def whole_names(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A 40-bit hash of all 50 bytes of the windows that start at the given places."""
+    name = np.zeros(len(start), np.uint64)
+    with np.errstate(over="ignore"):
+        for at in (*range(0, WINDOW - 8, 8), WINDOW - 8):
+            name = (name ^ _eight_bytes(data, start + at)) * np.uint64(0x9E3779B97F4A7C15)
+            name ^= name >> np.uint64(32)
+        return name * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(24)
+
+
+def _eight_bytes(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    code = np.zeros(len(start), np.uint64)
+    for i in range(8):
+        code |= data[start + i].astype(np.uint64) << np.uint64(8 * i)
+    return code
+
+
 class Stretches:
     """The runs of neighbouring windows with one name in a block of documents."""
 
@@ -90,6 +111,29 @@ class Stretches:
         first = np.flatnonzero(np.r_[True, np.diff(pairs >> np.uint64(24)) > 0])
         return pairs[first] >> np.uint64(24), pairs[np.r_[first[1:], len(pairs)] - 1] != pairs[first]
 
+    def counts(self, names: np.ndarray) -> np.ndarray:
+        """How many different stretches the block has under each of its distinct names, told apart by their first and last window."""
+        if not len(names):
+            return np.zeros(0, np.uint32)
+        own = np.searchsorted(names, self.name)
+        at = np.flatnonzero(np.bincount(own, minlength=len(names))[own] > 1)
+        start = self.start[at]
+        with np.errstate(over="ignore"):
+            ends = whole_names(self.data, start) * np.uint64(0x9E3779B97F4A7C15) + whole_names(self.data, start + self.windows[at] - 1)
+            ends = ends * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(32)
+        different = np.unique(own[at].astype(np.uint64) << np.uint64(32) | ends) >> np.uint64(32)
+        return np.maximum(np.bincount(different.astype(np.int64), minlength=len(names)), 1).astype(np.uint32)
+
+    def split(self, names: np.ndarray) -> np.ndarray:
+        """Cuts the stretches under the given names into their windows, and returns the windows' distinct names."""
+        many = np.isin(self.name, names)
+        sizes = self.windows[many]
+        start = np.repeat(self.start[many], sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        own = whole_names(self.data, start)
+        self.doc, self.id = (np.r_[x[~many], np.repeat(x[many], sizes)] for x in (self.doc, self.id))
+        self.start, self.windows, self.name = np.r_[self.start[~many], start], np.r_[self.windows[~many], np.ones_like(start)], np.r_[self.name[~many], own]
+        return np.unique(own)
+
     def shared(self, names: np.ndarray) -> tuple[np.ndarray, list[bytes], np.ndarray, list[bytes]]:
         """The stretches under the given names, their bytes, and these without repetition in order of name and bytes, after their names."""
         at = np.flatnonzero(np.isin(self.name, names))
@@ -181,25 +225,29 @@ ANSWER_SQL = "block int, bucket int, kind string, data binary"
 
 
 def _shared_names(stretches: Stretches, answers: pa.Table, buckets: int) -> np.ndarray:
-    """The block's names that other documents have too, from the answers to the first lookup."""
+    """The block's names that other documents have too, from the answers to the first lookup; stretches under names that have too many are split."""
     names, _ = stretches.keys()
-    told = {b: data for b, kind, data in zip(*(answers[c].to_pylist() for c in ("bucket", "kind", "data")), strict=True) if kind == "names"}
-    keep = [np.zeros(0, np.uint64)]
+    told = {(b, kind): data for b, kind, data in zip(*(answers[c].to_pylist() for c in ("bucket", "kind", "data")), strict=True)}
+    found = {"names": [np.zeros(0, np.uint64)], "split": [np.zeros(0, np.uint64)]}
     for bucket, at in by_bucket(names, buckets):
-        if bucket in told:
-            keep.append(names[at][np.unpackbits(np.frombuffer(told[bucket], np.uint8), count=len(at)).astype(bool)])
-    return np.concatenate(keep)
+        for kind, keep in found.items():
+            if (bucket, kind) in told:
+                keep.append(names[at][np.unpackbits(np.frombuffer(told[bucket, kind], np.uint8), count=len(at)).astype(bool)])
+    shared, many = np.concatenate(found["names"]), np.concatenate(found["split"])
+    return np.union1d(np.setdiff1d(shared, many), stretches.split(many)) if len(many) else shared
 
 
 def ask_names(table: pa.Table, buckets: int) -> pa.Table:
-    """A block's distinct names, and which of them several of its documents have."""
-    names, several = Stretches(table["text"].to_pylist(), _ids(table)).keys()
+    """A block's distinct names, which of them several of its documents have, and how many different stretches are under each."""
+    stretches = Stretches(table["text"].to_pylist(), _ids(table))
+    names, several = stretches.keys()
+    counts = stretches.counts(names)
     block = table["block"][0].as_py()
-    return _told([{"bucket": b, "block": block, "names": packed_sorted(names[at]), "more": np.packbits(several[at]).tobytes()} for b, at in by_bucket(names, buckets)], ASKED)
+    return _told([{"bucket": b, "block": block, "names": packed_sorted(names[at]), "more": np.packbits(several[at]).tobytes(), "sizes": packed(counts[at])} for b, at in by_bucket(names, buckets)], ASKED)
 
 
-def answer_names(table: pa.Table) -> pa.Table:
-    """For each block which of its names are shared by documents, be it within a block or across blocks."""
+def answer_names(table: pa.Table, most_stretches: int = MOST_STRETCHES) -> pa.Table:
+    """For each block which of its names are shared by documents, be it within a block or across blocks, and which of these have too many stretches for one index."""
     asked = [unpacked_sorted(data) for data in table["names"].to_pylist()]
     several = np.concatenate([np.unpackbits(np.frombuffer(more, np.uint8), count=len(names)) for more, names in zip(table["more"].to_pylist(), asked, strict=True)])
     every = np.concatenate(asked)
@@ -208,8 +256,12 @@ def answer_names(table: pa.Table) -> pa.Table:
     sizes = np.diff(np.r_[first, len(every)])
     shared = np.empty(len(every), bool)
     shared[order] = np.repeat((sizes > 1) | (np.maximum.reduceat(several[order], first) > 0), sizes)
+    counts = np.concatenate([unpacked(data, np.uint32) for data in table["sizes"].to_pylist()]).astype(np.int64)
+    many = np.empty(len(every), bool)
+    many[order] = np.repeat(np.add.reduceat(counts[order], first) > most_stretches, sizes)
     bucket, cuts = table["bucket"][0].as_py(), np.cumsum([len(names) for names in asked])[:-1]
-    return _told([{"block": block, "bucket": bucket, "kind": "names", "data": np.packbits(own).tobytes()} for block, own in zip(table["block"].to_pylist(), np.split(shared, cuts), strict=True)], ANSWER)
+    marks = [(block, kind, own) for kind, marked in (("names", shared), ("split", shared & many)) for block, own in zip(table["block"].to_pylist(), np.split(marked, cuts), strict=True)]
+    return _told([{"block": block, "bucket": bucket, "kind": kind, "data": np.packbits(own).tobytes()} for block, kind, own in marks if kind == "names" or own.any()], ANSWER)
 
 
 def ask_texts(table: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
@@ -268,9 +320,9 @@ def answer_texts(table: pa.Table) -> pa.Table:
     return _told(rows, ANSWER)
 
 
-def repeated_windows(docs: DataFrame, buckets: int) -> DataFrame:
+def repeated_windows(docs: DataFrame, buckets: int, most_stretches: int = MOST_STRETCHES) -> DataFrame:
     """What the blocks need to know: which names are shared, and the first document of every window under them."""
-    names = docs.groupBy("block").applyInArrow(lambda table: ask_names(table, buckets), ASKED_SQL).groupBy("bucket").applyInArrow(answer_names, ANSWER_SQL)
+    names = docs.groupBy("block").applyInArrow(lambda table: ask_names(table, buckets), ASKED_SQL).groupBy("bucket").applyInArrow(lambda table: answer_names(table, most_stretches), ANSWER_SQL)
     texts = docs.groupBy("block").cogroup(names.groupBy("block")).applyInArrow(lambda table, answers: ask_texts(table, answers, buckets), ASKED_SQL)
     return names.unionAll(texts.groupBy("bucket").applyInArrow(answer_texts, ANSWER_SQL))
 
@@ -295,7 +347,7 @@ def covered_bytes(stretches: Stretches, answers: pa.Table, buckets: int) -> np.n
     return np.cumsum(edge[: len(stretches.data)]) > 0
 
 
-def without_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, as_text: bool = False, most_stretches: int = MOST_STRETCHES) -> DataFrame:
     """The documents with `kept` (the remaining bytes, or the text they make), n_bytes, n_removed and n_spans (the removed runs) added."""
     python_ready(docs.sparkSession)
     blocks, buckets = in_blocks(docs)
@@ -321,7 +373,7 @@ def without_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
             table = table.append_column(name, pa.array(values, type_))
         return table
 
-    return blocks.groupBy("block").cogroup(repeated_windows(blocks.select("doc_id", "text", "block"), buckets).groupBy("block")).applyInArrow(shorten, result.schema)
+    return blocks.groupBy("block").cogroup(repeated_windows(blocks.select("doc_id", "text", "block"), buckets, most_stretches).groupBy("block")).applyInArrow(shorten, result.schema)
 
 
 def shorten_documents(docs: DataFrame) -> DataFrame:

@@ -10,12 +10,14 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sanpulse.llm import bpe, chat_format, embedding_dedup, exact_dedup, language_model, packing, quality, repeats, simhash, toxicity
+from sanpulse.llm.blocks import unpacked_sorted
 from sanpulse.llm.graph import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -86,12 +88,25 @@ def test_repeated_passages_match_brute_force(docs, rows, odd, none):
     found = repeats.without_repeats(docs.select("doc_id", "text")).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
     assert sum(r.n_removed for r in found) > 1000
+    split = repeats.without_repeats(docs.select("doc_id", "text"), most_stretches=2).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in split} == expected
     shorter = repeats.shorten_documents(odd)
     assert shorter.columns == odd.columns and shorter.count() == odd.count()
     assert {(r.row_number, r.block) for r in shorter.collect()} == {(1, 2), (3, 4), (5, 6)}
     assert repeats.shorten_documents(none).count() == 0
 
 
+def test_a_passage_in_ever_new_surroundings_is_spread_over_the_buckets():
+    rng = random.Random(4)
+    texts = [f"{rng.getrandbits(160):040x} {PASSAGE} {rng.getrandbits(160):040x}" for _ in range(40_000)]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts, "block": pa.array([0] * len(texts), pa.int32())})
+    asked = repeats.ask_names(table, 16)
+    answers = pa.concat_tables([repeats.answer_names(asked.slice(i, 1)) for i in range(len(asked))])
+    told = repeats.ask_texts(table, answers, 16).to_pylist()
+    under_one_name = [np.unique(unpacked_sorted(row["names"]), return_counts=True)[1].max() for row in told]
+    assert len(told) == 16 and max(under_one_name) <= 1 << 15
+
+
 def test_tokens_match_the_vocabulary_library(docs, none):
     vocabulary = bpe.read_vocabulary()
     codec = bpe.Codec(vocabulary)
