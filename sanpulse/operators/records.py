@@ -47,12 +47,16 @@ def of_grain(records: DataFrame, grain: str) -> DataFrame:
     return records.filter(F.length("check_date") == CHECK_DATE_LENGTH[grain])
 
 
-def mean_from(total: Column, n: Column, scale: int = 10) -> Column:
-    """The exact mean total / n of scale-`scale` decimals, half away from zero to 2 places, as a double."""
-    unit = 10**scale
-    scaled = (F.abs(total) * F.lit(unit)).cast("decimal(38,0)")
-    n_dec = n.cast("decimal(20,0)")
-    hundredths = exact_div(scaled * F.lit(100) + n_dec * F.lit(unit // 2), n_dec * F.lit(unit))
+def mean_from(total: Column, n: Column) -> Column:
+    """The exact mean total / n of decimals with up to 20 places, half away from zero to 2 places, as a double.
+
+    Whole part and rest are divided apart, so that no digit of the sum is cut.
+    """
+    size = F.abs(total)
+    count = n.cast("decimal(12,0)")
+    rest = F.pmod(size, count).cast("decimal(32,20)")
+    half = count * F.lit("0.5").cast("decimal(1,1)")
+    hundredths = exact_div(size, count) * F.lit(100) + exact_div(rest * F.lit(100) + half, count)
     signed = F.when(total < 0, -hundredths).otherwise(hundredths)
     return F.when(n > 0, (signed / F.lit(100)).cast("decimal(38,2)").cast("double"))
 
