@@ -2,7 +2,7 @@
 
 Rejects documents of low quality, keeps one of equal texts and one of each group
 of near duplicates, removes passages that earlier documents have, and packs what
-is left. Each stage reads what the one before it wrote.
+is left into sequences, whose bytes are in the result. Each stage reads what the one before it wrote.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return packing.pack_documents(docs)
+    return packing.packed_contents(docs)
 
 
 STAGES = [

@@ -69,11 +69,14 @@ def best_fit(sizes: list[int], conflicts: list[tuple], capacity: int) -> tuple[l
     return bins, places
 
 
-def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_BYTES) -> DataFrame:
-    """One row per part of a document: bin_id, place (its first byte in the bin), doc_id, part, start (its first byte in the text), n_bytes."""
+def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_BYTES, row_column: str | None = None) -> DataFrame:
+    """One row per part of a document: bin_id, place (its first byte in the bin), doc_id, part, start (its first byte in the text), n_bytes.
+
+    A column that numbers the rows of the documents can be named; it is then returned too.
+    """
     python_ready(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    items = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "source", F.xxhash64(F.lower(text)).alias("folded"), F.octet_length(text).cast("long").alias("size"))
+    items = docs.select((F.col(row_column) if row_column else F.monotonically_increasing_id()).alias("row"), "doc_id", "text", "source", F.xxhash64(F.lower(text)).alias("folded"), F.octet_length(text).cast("long").alias("size"))
     items = near_duplicates(items, keep=("row", "source", "folded", "size"))
     items = written(items.select("row", "doc_id", "source", "folded", F.col("component").alias("cluster"), "size"), "items")
     groups = items.count() // GROUP_ROWS + 1
@@ -90,11 +93,23 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_BYTES) -> DataFrame
         full = full.assign(bin=range(max(bins) + 1, max(bins) + 1 + len(full)), place=0, part=part, start=part * capacity, n_bytes=capacity)
         every = pd.concat([last, full])
         every["bin_id"] = (int(rows["group"].iat[0]) << 32) + every["bin"]
-        return every[["bin_id", "place", "doc_id", "part", "start", "n_bytes"]]
+        return every[["bin_id", "place", "doc_id", "part", "start", "n_bytes", "row"]]
 
     dealt = items.withColumn("group", F.expr(f"cast(pmod(xxhash64(row), {groups}) as int)"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return dealt.groupBy("group").applyInPandas(packed, f"bin_id long, place long, doc_id {kind}, part long, start long, n_bytes long")
+    parts = dealt.groupBy("group").applyInPandas(packed, f"bin_id long, place long, doc_id {kind}, part long, start long, n_bytes long, row long")
+    return parts.withColumnRenamed("row", row_column) if row_column else parts.drop("row")
+
+
+def packed_contents(docs: DataFrame, capacity: int = SEQUENCE_BYTES) -> DataFrame:
+    """The parts with their `content`: the contents of a bin, joined in order of place, are a training sequence.
+
+    A part may begin or end inside a character, so the content is binary.
+    """
+    numbered = written(docs.select("doc_id", "text", "source", F.monotonically_increasing_id().alias("row")), "numbered")
+    content = F.substr(F.coalesce("text", F.lit("")).cast("binary"), (F.col("start") + 1).cast("int"), F.col("n_bytes").cast("int"))
+    parts = pack_documents(numbered, capacity, "row").join(numbered.select("row", "text"), "row")
+    return parts.select("bin_id", "place", "doc_id", "part", "start", "n_bytes", content.alias("content"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Quality classifier by compression.
 
-Two zstandard dictionaries are built from labelled text, one from good and one
-from bad documents. A text is compressed with each; the difference of the two
+Two zstandard dictionaries are trained on whole labelled texts, one on good and
+one on bad documents. A text is compressed with each; the difference of the two
 sizes, divided by their sum, says which kind of text it resembles. How well the
 text compresses at all tells repeated text from prose. A logistic curve fitted
 on labelled texts that the dictionaries have not seen turns both into a chance.
@@ -29,6 +29,7 @@ from sanpulse.llm.logistic import fit_logistic, probability
 TRAIN_PER_CLASS = 2000
 TRAIN_MOST_BYTES = 32_768
 DICTIONARY_BYTES = 65_536
+PASSAGE_BYTES = 200
 ACCEPT = 0.3
 
 
@@ -47,8 +48,8 @@ class QualityModel:
     def measures(self, text: str) -> tuple[float, float]:
         if not self._compressors:
             for content in (self.good, self.bad):
-                dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self._compressors.append(zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_content_size=False))
+                dictionary = zstandard.ZstdCompressionDict(content)
+                self._compressors.append(zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_content_size=False, write_dict_id=False))
         data = text.encode("utf-8", "replace")
         if not data:
             return 0.0, 0.0
@@ -61,9 +62,12 @@ class QualityModel:
 
 
 def dictionary_of(texts: list[str], size: int) -> bytes:
-    """Equal pieces of every text, so that the dictionary shows the whole variety of a class."""
-    share = max(64, size // max(1, len(texts)))
-    return b"".join(text.encode("utf-8", "replace")[:share] for text in texts)[-size:]
+    """The passages that most help to compress the texts, found in their whole length; the texts themselves where they are too few to choose from."""
+    samples = [text.encode("utf-8", "replace") for text in texts]
+    try:
+        return zstandard.train_dictionary(size, samples, k=PASSAGE_BYTES, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(samples)
 
 
 def fit_quality(texts: list[str], labels: list[int], dictionary_bytes: int = DICTIONARY_BYTES) -> QualityModel:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -257,6 +258,20 @@ def test_exact_copies_keep_the_largest_id(docs, rows, odd, none):
     assert exact_dedup.mark_copies(none).count() == exact_dedup.drop_copies(none).count() == 0
 
 
+@pytest.mark.parametrize("most_frequent", [1000, 3])
+def test_every_text_has_a_name_even_if_blocks_share_hashes(spark, docs, monkeypatch, most_frequent):
+    monkeypatch.setattr(exact_dedup, "_order", lambda key: F.xxhash64(*key) % 40)
+    monkeypatch.setattr(exact_dedup, "MOST_FREQUENT", most_frequent)
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.coalesce("text", F.lit("")).alias("text")).withColumn("n_bytes", F.octet_length("text"))
+    texts = spark.createDataFrame(texts.filter("n_bytes < 1000").collect(), texts.schema)
+    names = {row["row"]: (row.n_bytes, row.name) for row in exact_dedup.text_names(texts, block_bytes=64).collect()}
+    assert len(names) == texts.count()
+    met = {}
+    for row in texts.collect():
+        assert met.setdefault(row.text, names[row["row"]]) == names[row["row"]]
+    assert len(set(met.values())) == len(met)
+
+
 def test_fingerprints_and_groups_match_brute_force(docs, rows, odd, none):
     def plain(text):
         words = (text or "").encode().lower().split()
@@ -321,4 +336,10 @@ def test_pipeline_stages_hand_on_the_columns_of_documents(spark, docs, scratch):
         assert current.columns == docs.columns
     left = {row.text for row in current.collect()}
     assert sum(PASSAGE in (text or "") for text in left) == 1
-    assert corpus_pipeline.run(spark, scratch).select("doc_id").distinct().count() == current.count()
+    packed = {}
+    for row in sorted(corpus_pipeline.run(spark, scratch).collect(), key=lambda row: row.part):
+        packed.setdefault(row.doc_id, []).append(bytes(row.content))
+    assert {doc_id: b"".join(parts) for doc_id, parts in packed.items()} == {row.doc_id: (row.text or "").encode() for row in current.collect()}
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/none/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/none/labels.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
