@@ -38,26 +38,28 @@ def dedup_last_write(perf: DataFrame) -> DataFrame:
     )
 
 
-def last_write_values(perf: DataFrame) -> DataFrame:
-    """Typed samples after last-write dedup: K, hour, ts, value decimal(18,4) or NULL, seq.
+def last_write_values(perf: DataFrame, together: list[str] = SERIES, span: str = "hour") -> DataFrame:
+    """Typed samples after last-write dedup: K, ts, value decimal(18,4) or NULL, seq, and the start of their hour or day.
 
     Rows are dealt out by series and clock hour, which holds a bounded number
     of samples. Dedup and every rollup up to the hour then find their rows in
-    place, so the samples are shuffled once.
+    place, so the samples are shuffled once. A job that brings other rows
+    together names the columns that they share (`together`, some of K) and the
+    `span` ("hour" or "day") that holds them; it must group by that column too.
 
     The number rule is applied before the aggregate so that its buffer is a
     fixed-width (decimal, bigint) pair and the plan stays a hash aggregate.
     """
-    dealt = perf.withColumn("hour", bucket_of(F.col("ts"), "hour")).select(*SERIES, "hour", "ts", "value", "seq").repartition(*SERIES, "hour")
-    return dealt.groupBy(*SERIES, "hour", "ts").agg(
+    dealt = perf.withColumn(span, bucket_of(F.col("ts"), span)).select(*SERIES, span, "ts", "value", "seq").repartition(*together, span)
+    return dealt.groupBy(*SERIES, span, "ts").agg(
         F.max_by(parse_value(F.col("value")), "seq").alias("value"),
         F.max("seq").alias("seq"),
     )
 
 
-def valued_samples(perf: DataFrame) -> DataFrame:
+def valued_samples(perf: DataFrame, together: list[str] = SERIES, span: str = "hour") -> DataFrame:
     """Last-write samples that hold a usable number (NULLs are ignored by every rollup)."""
-    return last_write_values(perf).filter(F.col("value").isNotNull())
+    return last_write_values(perf, together, span).filter(F.col("value").isNotNull())
 
 
 def typed_rows(perf: DataFrame) -> DataFrame:

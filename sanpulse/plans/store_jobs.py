@@ -65,13 +65,13 @@ def hourly_count_max_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def samples_to_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last-write samples reshaped into per-instant snapshots."""
-    typed = last_write_values(read_table(spark, tables_dir, "perf_samples"))
+    typed = last_write_values(read_table(spark, tables_dir, "perf_samples"), ["device_type", "serial", "metric"])
     return reshape.to_snapshots(typed)
 
 
 def samples_to_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last-write samples reshaped into per-series, per-day point lists."""
-    typed = last_write_values(read_table(spark, tables_dir, "perf_samples"))
+    typed = last_write_values(read_table(spark, tables_dir, "perf_samples"), span="day")
     return reshape.to_series(typed)
 
 

@@ -16,8 +16,9 @@ from sanpulse.operators.rollups import daily_from_hourly
 from sanpulse.schema import EXPORT_FILES, PERF_SAMPLES, SAMPLES, SERIES
 from sanpulse.session import new_run_dir
 from sanpulse.sources.tables import monitored_name_list, read_table, read_written
-from sanpulse.streaming import streams
+from sanpulse.streaming import silence, streams
 
+SILENT_AFTER = "15 minutes"
 ROLLUP_COLUMNS = SERIES + ["bucket", "n", "total", "avg", "peak", "peak_ts"]
 
 
@@ -144,3 +145,16 @@ def stream_latest_time(spark: SparkSession, tables_dir: str, out: str | None = N
     path = run_latest_time(sample_stream(spark, tables_dir), out or new_run_dir(spark, "stream-latest"))
     return streams.latest_times(read_written(spark, path, "device_type string, serial string, latest_ts timestamp"))
 
+
+
+def run_silence_watch(samples_stream: DataFrame, out: str, timeout: str = SILENT_AFTER) -> None:
+    """Raise alarms under `<out>/alarms` for devices that stopped delivering, as batches arrive."""
+    write = samples_stream.writeStream.foreachBatch(lambda batch, batch_id: silence.hear_batch(batch, batch_id, out, timeout))
+    _run(write.option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+
+
+def silent_devices(spark: SparkSession, tables_dir: str, timeout: str = SILENT_AFTER, out: str | None = None) -> DataFrame:
+    """When each device fell silent and when it was heard again; alarms are raised while the stream runs."""
+    out = out or new_run_dir(spark, "silence")
+    run_silence_watch(sample_stream(spark, tables_dir), out, timeout)
+    return silence.silences(read_written(spark, f"{out}/heard", silence.HEARD), timeout)

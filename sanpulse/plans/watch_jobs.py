@@ -21,6 +21,14 @@ MICROS_PER_DAY = 86_400_000_000
 DEVICE_METRIC = ["device_type", "serial", "metric"]
 
 
+def total_moments(perf: DataFrame, metrics=LOAD_METRICS) -> DataFrame:
+    """Per device, metric and moment, the sum over all components and the component with the largest part of it."""
+    return valued_samples(perf.filter(F.col("metric").isin(*metrics)), DEVICE_METRIC).groupBy(*DEVICE_METRIC, "hour", "ts").agg(
+        F.sum("value").alias("total"),
+        F.min(F.struct((-F.col("value")).alias("load"), "component")).alias("top"),
+    )
+
+
 def device_total_load(spark: SparkSession, tables_dir: str, metrics=LOAD_METRICS) -> DataFrame:
     """Per device, metric and hour, the load summed over all components at each moment.
 
@@ -28,11 +36,7 @@ def device_total_load(spark: SparkSession, tables_dir: str, metrics=LOAD_METRICS
     largest, and the component that carried most of it. The peaks of single
     components need not coincide, so they cannot be added up instead.
     """
-    perf = read_table(spark, tables_dir, "perf_samples").filter(F.col("metric").isin(*metrics))
-    moments = valued_samples(perf).groupBy(*DEVICE_METRIC, "hour", "ts").agg(
-        F.sum("value").alias("total"),
-        F.min(F.struct((-F.col("value")).alias("load"), "component")).alias("top"),
-    )
+    moments = total_moments(read_table(spark, tables_dir, "perf_samples"), metrics)
     hours = moments.groupBy(*DEVICE_METRIC, "hour").agg(
         F.count("total").alias("n"),
         F.sum("total").cast(TOTAL_TYPE).alias("total"),
