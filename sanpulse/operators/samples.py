@@ -4,10 +4,8 @@ The landing table holds one row per delivered cell, value as text, with a
 `seq` giving arrival order. Overlapping pulls deliver some cells again;
 the last write (largest seq) of a series and time is the one that counts.
 
-Every operator here is a `groupBy` aggregate, never a window: the map-side
-partial aggregate collapses repeated copies before the shuffle, so even a
-key delivered a huge number of times reaches its reducer as one row per
-map task.
+Every operator here is a `groupBy` aggregate, never a window, so a key that was
+delivered a huge number of times is never held in memory as a group.
 """
 
 from __future__ import annotations
@@ -26,10 +24,12 @@ def dedup_last_write(perf: DataFrame) -> DataFrame:
     """One row per series and ts: the row with the largest seq, all columns unchanged.
 
     The later write wins even when its value is NULL or junk and an earlier
-    one was a number.
+    one was a number. Rows are dealt out by series and hour first, so that they
+    are sorted once, for both steps of the aggregate.
     """
     latest = F.max_by(F.struct("seq", "value", "pulled_at"), "seq").alias("_last")
-    return perf.groupBy(*SAMPLE_KEY).agg(latest).select(
+    dealt = perf.withColumn("_hour", bucket_of(F.col("ts"), "hour")).repartition(*SERIES, "_hour")
+    return dealt.groupBy(*SERIES, "_hour", "ts").agg(latest).select(
         F.col("_last.seq").alias("seq"),
         *SERIES,
         "ts",

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sanpulse.functions.numbers import NO_IO_SENTINEL, TOTAL_TYPE, exact_mean_2dp
 from sanpulse.functions.strings import is_sfp
 from sanpulse.functions.times import utc_day
+from sanpulse.operators import rollups
+from sanpulse.operators.companions import companions
 from sanpulse.operators.samples import last_write_values, valued_samples
 from sanpulse.plans.watch_jobs import DEVICE_METRIC, total_moments
 from sanpulse.schema import SERIES
@@ -109,3 +111,9 @@ def latency_drivers(spark: SparkSession, tables_dir: str, least_hours: int = LEA
         (varies("reply") & varies("busy")).alias("varies"),
     )
     return found.filter(F.col("varies") & (F.col("hours") >= least_hours)).select(*SERIES, "hours", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "correlation")).alias("correlation"))
+
+
+def port_companions(spark: SparkSession, tables_dir: str, min_hours: int = 12) -> DataFrame:
+    """For each port the port anywhere in the fleet whose hourly traffic moves most like its own."""
+    traffic = read_table(spark, tables_dir, "perf_samples").filter(F.col("metric").isin("Port_KBPS", "throughput"))
+    return companions(rollups.rollup(valued_samples(traffic), "hour"), min_hours)

@@ -21,7 +21,7 @@ from sanpulse.session import new_run_dir
 from sanpulse.sinks import rollup_table
 from sanpulse.sinks.writers import write_bulk_text, write_rollups
 from sanpulse.sources import exports, stores
-from sanpulse.sources.tables import aliases, bounded_broadcast, monitored_name_list, read_table, read_written
+from sanpulse.sources.tables import aliases, bounded_broadcast, monitored_name_list, read_table, stage
 
 DEFAULT_AS_OF = "2026-03-06 00:00:00"
 IDLE_TTL = "2 days"
@@ -233,12 +233,17 @@ def snapshot_rollups(values: DataFrame) -> DataFrame:
     return rollups.rollup_grains(values, rollups.GRAINS, low_peak=True).select(*ROLLUP_OUT)
 
 
-def snapshot_rollup_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recompute 10-minute and hourly rollups over the whole snapshot store and overwrite their day partitions."""
+def snapshot_rollup_backfill(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Recompute 10-minute and hourly rollups over the whole snapshot store and overwrite their day partitions.
+
+    `table` is the folder of the rollups (a new one by default). Days that the
+    store no longer covers stay as they are; the rows of the others are returned.
+    """
     rows = snapshot_rollups(snapshot_values(read_table(spark, tables_dir, "device_snapshots")))
-    out = new_run_dir(spark, "snapshot-backfill")
-    write_rollups(rows, f"{out}/rollups")
-    return read_written(spark, f"{out}/rollups", rows.schema).select(*ROLLUP_OUT)
+    table = table or new_run_dir(spark, "snapshot-backfill")
+    staged = stage(rows, "snapshot-rollups")
+    write_rollups(staged, table)
+    return staged.select(*ROLLUP_OUT)
 
 
 def hourly_rollup_cycle(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

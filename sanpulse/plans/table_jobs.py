@@ -187,17 +187,16 @@ def daily_backfill(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
     return staged
 
 
-def raw_table_hourly_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raw_table_hourly_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Hourly rollups of the samples as seven-column text records, upserted into a day-partitioned hourly table.
 
-    Rows of other hours and days in the table stay untouched; the run's
-    records are returned.
+    `table` is its folder (a new one by default). Rows of other hours and days
+    in it stay untouched; the run's records are returned.
     """
     valued = valued_samples(read_table(spark, tables_dir, "perf_samples"))
-    fresh = records.raw_hourly_records(rollups.rollup(valued, "hour"))
-    path = new_run_dir(spark, "raw-hourly-table")
-    upsert_raw_hourly(spark, path, fresh)
-    return read_written(spark, path, fresh.schema)
+    fresh = stage(records.raw_hourly_records(rollups.rollup(valued, "hour")), "raw-hourly-records")
+    upsert_raw_hourly(spark, table or new_run_dir(spark, "raw-hourly-table"), fresh)
+    return fresh
 
 
 RAW_KEY = ["check_date", "ctrl_unum", "flag_nm", "cols_nm"]

@@ -47,9 +47,13 @@ def bulk_field(value: Column) -> Column:
 
 
 def write_bulk_text(rows: DataFrame, path: str, day_col: str = "day") -> None:
-    """Tab-separated text without header, one folder per day, for bulk loading. Values come back unchanged, blanks included."""
+    """Tab-separated text without header, one folder per day, for bulk loading. Values come back unchanged, blanks included.
+
+    The rows of a day meet in few files, as in the other writers.
+    """
     fields = [bulk_field(F.col(name)) for name in rows.columns if name != day_col]
-    rows.select(F.concat_ws("\t", *fields).alias("line"), day_col).write.mode("append").partitionBy(day_col).text(path)
+    lines = rows.select(F.concat_ws("\t", *fields).alias("line"), day_col)
+    lines.hint("rebalance", day_col).write.mode("append").partitionBy(day_col).text(path)
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:

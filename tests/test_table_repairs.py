@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from sanpulse.operators.records import daily_from_stored_hours
 from sanpulse.plans.sample_jobs import repair_late_hours
+from sanpulse.plans.store_jobs import snapshot_rollup_backfill
+from sanpulse.plans.table_jobs import raw_table_hourly_upsert
 from sanpulse.schema import PERF_SAMPLES, ROLLUP_RECORDS
 
 
@@ -44,3 +46,28 @@ def test_an_hour_without_values_leaves_the_stored_table(spark, scratch):
     assert [float(avg) for avg in stored()] == [7, 8]
     assert run("corrected", [(3, 0, "junk")]) == 0
     assert [float(avg) for avg in stored()] == [8]
+
+
+def test_a_second_upsert_updates_matched_hours_and_leaves_the_others(spark, scratch):
+    hour = dt.datetime(2026, 3, 3, 5)
+
+    def run(name, rows):
+        given = [(seq, "array", "1", "M", "c", hour + dt.timedelta(hours=at), value, hour) for seq, at, value in rows]
+        spark.createDataFrame(given, "seq long, device_type string, serial string, metric string, component string, ts timestamp, value string, pulled_at timestamp").select(*PERF_SAMPLES.fieldNames()).write.parquet(f"{scratch}/{name}/perf_samples.parquet")
+        return {row.check_date: row.cols_value_max for row in raw_table_hourly_upsert(spark, f"{scratch}/{name}", table=f"{scratch}/hourly").collect()}
+
+    stored = lambda: {row.check_date: row.cols_value_max for row in spark.read.parquet(f"{scratch}/hourly").collect()}
+    assert run("first", [(1, 0, "7"), (2, 1, "8"), (3, 24, "9")]) == stored() == {"2026-03-03 05": "7", "2026-03-03 06": "8", "2026-03-04 05": "9"}
+    assert run("second", [(4, 0, "70"), (5, 2, "1")]) == {"2026-03-03 05": "70", "2026-03-03 07": "1"}
+    assert stored() == {"2026-03-03 05": "70", "2026-03-03 06": "8", "2026-03-03 07": "1", "2026-03-04 05": "9"}
+
+
+def test_a_backfill_replaces_the_days_it_covers(spark, scratch):
+    def run(name, rows):
+        given = [(f"{ts}::1::M", "array", [("p", value)]) for ts, value in rows]
+        spark.createDataFrame(given, "snap_key string, device_type string, cells array<struct<port string, value string>>").write.parquet(f"{scratch}/{name}/device_snapshots.parquet")
+        snapshot_rollup_backfill(spark, f"{scratch}/{name}", table=f"{scratch}/rollups")
+        return sorted((row.bucket.day, row.grain, float(row.avg)) for row in spark.read.parquet(f"{scratch}/rollups").collect())
+
+    assert run("first", [("2026-03-03 05:00:00", "1"), ("2026-03-04 05:00:00", "2")]) == [(3, "10min", 1), (3, "hour", 1), (4, "10min", 2), (4, "hour", 2)]
+    assert run("second", [("2026-03-04 06:00:00", "5")]) == [(3, "10min", 1), (3, "hour", 1), (4, "10min", 5), (4, "hour", 5)]
