@@ -38,6 +38,7 @@ LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 LATIN_WORDS = re.compile(rf" ?[{LATIN}]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\s{LATIN}0-9]+|\s+(?!\S)|\s+")
 NOT_LATIN = re.compile(rf"[^\t\n\r -~{LATIN}]")
 CACHED_WORDS = 800_000
+LONGEST_CACHED = 40
 NEVER = 1 << 60
 
 
@@ -175,14 +176,16 @@ class Codec:
 
 
 class _Words(dict):
-    """Word to its ids as text; a missing word is encoded by the automaton."""
+    """Word to its ids as text; a missing word is encoded by the automaton. Long words hardly recur and are not kept, which bounds the memory."""
 
     def __init__(self, automaton: TokenAutomaton) -> None:
         super().__init__()
         self.automaton = automaton
 
     def __missing__(self, word: str) -> str:
-        ids = self[word] = ",".join(map(str, self.automaton.encode_word(word.encode("utf-8", "replace"))))
+        ids = ",".join(map(str, self.automaton.encode_word(word.encode("utf-8", "replace"))))
+        if len(word) <= LONGEST_CACHED:
+            self[word] = ids
         return ids
 
 

@@ -123,6 +123,13 @@ def test_tokens_match_the_vocabulary_library(docs, none):
     assert bpe.with_token_ids(none, vocabulary).count() == 0
 
 
+def test_unbroken_texts_leave_no_memory_behind():
+    codec = bpe.Codec(bpe.read_vocabulary())
+    for letter in "abcde":
+        codec.encode(f"{letter}xy" * 5000 + " word")
+    assert sum(map(len, codec.known)) < 20
+
+
 def test_classifiers_tell_unseen_texts_apart(spark, none):
     rng = random.Random(1)
     words = ["".join(rng.choices("aeinrst", k=rng.randint(2, 9))) for _ in range(300)]
