@@ -90,11 +90,6 @@ def double_to_2dp_text(value: Column) -> Column:
     return F.round(shortest_decimal(value), 2).cast("decimal(38,2)").cast("string")
 
 
-def round_double_2dp(value: Column) -> Column:
-    """A double rounded half away from zero to 2 places via its shortest decimal, as a double."""
-    return F.round(shortest_decimal(value), 2).cast("double")
-
-
 def plain_decimal_text(value: Column) -> Column:
     """Decimal as plain text without exponent or trailing fractional zeros: '100', '395.5'."""
     text = value.cast("string")

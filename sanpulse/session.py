@@ -8,7 +8,6 @@ that setting gets a folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 import zipfile
@@ -75,15 +74,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """A path without a file: scheme, for Python code that reads local folders in tests."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists_locally(path: str) -> bool:
-    return os.path.exists(local_path(path))
-
-
 _SHIPPED_FLAG = "spark.sanpulse.pyfiles.shipped"
 
 
