@@ -83,7 +83,7 @@ def fit_quality(texts: list[str], labels: list[int], dictionary_bytes: int = DIC
 
 
 def with_quality(docs: DataFrame, labels: DataFrame, score: str = "score", per_class: int = TRAIN_PER_CLASS) -> DataFrame:
-    """The documents with the chance that they are of good quality."""
+    """The documents with the chance that they are of good quality; its column name is lengthened if the documents have it already."""
     python_ready(docs.sparkSession)
     model = fit_quality(*training_sample(docs, labels, "quality", per_class, TRAIN_MOST_BYTES))
 
@@ -92,7 +92,7 @@ def with_quality(docs: DataFrame, labels: DataFrame, score: str = "score", per_c
         for texts in batches:
             yield model.scores(texts)
 
-    return docs.withColumn(score, chance("text"))
+    return docs.withColumn(spare(docs.columns, score), chance("text"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:

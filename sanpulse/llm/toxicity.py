@@ -1,11 +1,12 @@
 """Toxicity by a weighted finite-state pattern grammar.
 
-Small transducers read the words of a clause side by side: insults, threats,
-targets, negations and reported speech. All run over the whole clause, and their
-states combine: an insult can be aimed at somebody, negated and reported at
-once, by words before or after it. Each of these changes its weight, and a text
-is scored by the weights of its insults and threats and of their readings. A
-word that stands alone in its clause counts with its own weight.
+Small transducers for targets, reported speech, negations and threats are
+composed into one machine, which reads whole clauses. Each marks the insults and
+verbs of harm that it applies to: an insult can be aimed at somebody, negated
+and reported at once, by words before or after it. The marks change its weight,
+the heaviest path through a clause is its reading, and a text is scored by the
+weights of its insults and threats and of their readings. A word that stands
+alone in its clause counts with its own weight.
 
 * A target or a verb of reporting holds for its whole clause.
 * A negation holds for what follows it, until a word of contrast, or a comma or
@@ -30,6 +31,7 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 from math import prod
 from zlib import crc32
 
@@ -38,9 +40,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanpulse.llm.common import fold, python_ready, read_table
+from sanpulse.llm.common import fold, python_ready, read_table, spare
 from sanpulse.llm.labelled import HELD_OUT_FOLDS, training_sample
 from sanpulse.llm.logistic import fit_logistic, probability
+from sanpulse.llm.transducers import Arc, Composed, Machine, compose
 
 TRAIN_PER_CLASS = 3000
 TRAIN_MOST_BYTES = 32_768
@@ -56,50 +59,117 @@ ANNOUNCING = "will ll shall gonna going werde werden vais allons voy vamos".spli
 BETWEEN = "to a te dich euch ihn sie vous os not never nicht pas really just".split()
 HARMS = "kill murder hurt stab shoot burn beat destroy töten umbringen erschießen verprügeln schlagen tuer frapper brûler matar matarte golpear golpearte quemar disparar".split()
 
-AIMED, NEGATED, REPORTED, CONTRAST, ANNOUNCED, BRIDGE = (1 << i for i in range(6))
+# Marks: the first nine say what a word is (or that there is a pause), the others are added by the machines.
+TARGET, NEGATION, REPORT, CONTRAST, ANNOUNCING_WORD, BRIDGE, INSULT, HARM, PAUSE, AIMED, NEGATED, REPORTED, THREAT = (1 << i for i in range(13))
 ROLES: Counter[str] = Counter()
-for _role, _words in ((AIMED, TARGETS), (NEGATED, NEGATIONS), (REPORTED, REPORTS), (CONTRAST, CONTRASTS), (ANNOUNCED, ANNOUNCING), (BRIDGE, BETWEEN)):
+for _role, _words in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS), (CONTRAST, CONTRASTS), (ANNOUNCING_WORD, ANNOUNCING), (BRIDGE, BETWEEN)):
     ROLES.update(dict.fromkeys(_words, _role))
 
+
+def clause_wide(word: int, mark: int) -> Machine:
+    """Marks every word of a clause that holds a word of the given role anywhere, by guessing at the start whether one will come."""
+    return Machine(
+        ("none comes", "one comes"),
+        frozenset({"none comes", "one came"}),
+        {
+            "none comes": (Arc(word, 0, ()), Arc(0, 0, ("none comes",))),
+            "one comes": (Arc(word, mark, ("one came",)), Arc(0, mark, ("one comes",))),
+            "one came": (Arc(0, mark, ("one came",)),),
+        },
+    )
+
+
+TARGETING = clause_wide(TARGET, AIMED)
+REPORTING = clause_wide(REPORT, REPORTED)
+
+#: A negation marks what follows it, until a contrast or a new address after a pause.
+NEGATING = Machine(
+    ("plain",),
+    frozenset({"plain", "negated", "paused"}),
+    {
+        "plain": (Arc(NEGATION, 0, ("negated",)), Arc(0, 0, ("plain",))),
+        "negated": (Arc(PAUSE, 0, ("paused",)), Arc(CONTRAST, 0, ("plain",)), Arc(0, NEGATED, ("negated",))),
+        "paused": (Arc(PAUSE, 0, ("paused",)), Arc(CONTRAST | INSULT | HARM | TARGET, 0, ("plain",)), Arc(0, NEGATED, ("negated",))),
+    },
+)
+
+#: A negation that ends a phrase marks the whole phrase: each phrase begins with a guess how it will end.
+CLOSING = Machine(
+    ("open", "to be negated"),
+    frozenset({"open", "negated"}),
+    {
+        "open": (Arc(PAUSE, 0, ("open", "to be negated")), Arc(NEGATION, 0, ("negation not last",)), Arc(0, 0, ("open",))),
+        "negation not last": (Arc(PAUSE, 0, ()), Arc(NEGATION, 0, ("negation not last",)), Arc(0, 0, ("open",))),
+        "to be negated": (Arc(PAUSE, 0, ()), Arc(NEGATION, NEGATED, ("negated",)), Arc(0, NEGATED, ("to be negated",))),
+        "negated": (Arc(PAUSE, 0, ("open", "to be negated")), Arc(NEGATION, NEGATED, ("negated",)), Arc(0, NEGATED, ("to be negated",))),
+    },
+)
+
+#: What follows the announcement of a deed is a threat.
+THREATENING = Machine(
+    ("quiet",),
+    frozenset({"quiet", "announced"}),
+    {
+        "quiet": (Arc(ANNOUNCING_WORD, 0, ("announced",)), Arc(0, 0, ("quiet",))),
+        "announced": (Arc(PAUSE, 0, ("quiet",)), Arc(ANNOUNCING_WORD | BRIDGE, THREAT, ("announced",)), Arc(0, THREAT, ("quiet",))),
+    },
+)
+
 #: What a reading makes of a weight before labelled texts have their say.
 FACTORS = {AIMED: 1.5, NEGATED: 0.25, REPORTED: 0.5}
 HARM_WEIGHT = 3.0
+DEED = INSULT | HARM
 #: Sums per text: insults, threats, and what of both is aimed, negated and reported.
 READINGS = 5
 
+
+@cache
+def grammar() -> Composed:
+    """The machines as one, over every role that a word can have, alone or with an insult or a verb of harm."""
+    roles = {0, *ROLES.values()}
+    return compose([TARGETING, REPORTING, NEGATING, CLOSING, THREATENING], {PAUSE, *(role | deed for role in roles for deed in (0, INSULT, HARM))})
+
+
+@cache
+def factor(marks: int) -> float:
+    """What the marks of an insult or a verb of harm make of its weight; harm counts only as a threat to somebody."""
+    if not marks & INSULT and not (marks & HARM and marks & THREAT and marks & AIMED):
+        return 0.0
+    return prod(value for mark, value in FACTORS.items() if marks & mark)
+
+
 #: A quoted sentence belongs to the clause that reports it: "...!" he said.
 CLAUSE_END = re.compile(r"[.!?;\n](?![.!?]*[\"”“»«’']+,?\s*(?:[^\W\d_]+\s+){0,2}(?:" + "|".join(REPORTS) + r")(?![^\W\d_]))")
 TOKEN = re.compile(r"[^\W\d_]+|[,:]")
-HARM = re.compile(r"(?<![^\W\d_])(?:" + "|".join(HARMS) + r")(?![^\W\d_])")
+HARM_WORD = re.compile(r"(?<![^\W\d_])(?:" + "|".join(HARMS) + r")(?![^\W\d_])")
 
 
-def read_clause(text: str, begin: int, end: int, hits: dict[int, float]) -> list[tuple[float, bool, int]]:
-    """The weight of each insult and threat of a clause, whether it is a threat, and its readings as bits.
+def symbols_of(text: str, begin: int, end: int, hits: dict[int, float]) -> tuple[list[int], list[float]]:
+    """A clause as the grammar reads it, and the weight of each symbol; words without a role count once in a row, as more of them change nothing.
 
     hits: the learned weight by the place where a word begins; 0 for verbs of harm that are not learned.
     """
-    found: list[list] = []
-    whole = negated = phrase = last = 0
-    announced = fresh = False
+    symbols, weights = [], []
     for token in TOKEN.finditer(text, begin, end):
         word, at = token[0], token.start()
+        weight = hits.get(at)
         if word in ",:":
-            if last & NEGATED:
-                found[phrase:] = [[weight, threat, bits | NEGATED] for weight, threat, bits in found[phrase:]]
-            phrase, last, announced, fresh = len(found), 0, False, True
-            continue
-        last = NEGATED if word == "t" and text[at - 1 : at] in ("'", "’") else ROLES[word]
-        if last & CONTRAST or (fresh and (at in hits or last & AIMED)):
-            negated = 0
-        fresh = False
-        if at in hits:
-            found.append([hits[at], announced, negated])
-        whole |= last & (AIMED | REPORTED)
-        negated |= last & NEGATED
-        announced = bool(last & ANNOUNCED) or (announced and bool(last & BRIDGE))
-    if last & NEGATED:
-        found[phrase:] = [[weight, threat, bits | NEGATED] for weight, threat, bits in found[phrase:]]
-    return [(weight or HARM_WEIGHT, threat, bits | whole) for weight, threat, bits in found if weight or (threat and whole & AIMED)]
+            symbol = PAUSE
+        else:
+            symbol = NEGATION if word == "t" and text[at - 1 : at] in ("'", "’") else ROLES[word]
+            if weight is not None:
+                symbol |= INSULT if weight else HARM
+        if symbol or not symbols or symbols[-1]:
+            symbols.append(symbol)
+            weights.append(weight or HARM_WEIGHT)
+    return symbols, weights
+
+
+def read_clause(text: str, begin: int, end: int, hits: dict[int, float]) -> list[tuple[float, int]]:
+    """The weight and the marks of each insult and threat on the heaviest path through a clause."""
+    symbols, weights = symbols_of(text, begin, end, hits)
+    _, path = grammar().heaviest(symbols, lambda marks, at: weights[at] * factor(marks) if marks & DEED else 0.0)
+    return [(weights[at], marks) for at, marks in path]
 
 
 def stems_of(word: str) -> Iterator[str]:
@@ -177,17 +247,17 @@ class ToxicityModel:
             self._pattern.append(re.compile(r"(?<![^\W\d_])(?:" + "|".join(whole + open_ended) + ")") if self.stems else None)
         low = text.lower()
         pattern = self._pattern[0]
-        hits = {hit.start(): 0.0 for hit in HARM.finditer(low)}
+        hits = {hit.start(): 0.0 for hit in HARM_WORD.finditer(low)}
         for hit in pattern.finditer(low) if pattern else ():
             hits[hit.start()] = self.stems.get(hit[0], self.stems.get(hit[0] + "*", 0.0))
         total = [0.0] * READINGS
         ends = [0, *(mark.end() for mark in CLAUSE_END.finditer(low)), len(low)] if hits else []
         for clause in sorted({bisect_right(ends, at, hi=len(ends) - 1) for at in hits}):
-            for weight, threat, bits in read_clause(low, ends[clause - 1], ends[clause], hits):
-                held = [role for role in FACTORS if bits & role]
-                total[int(threat)] += weight * prod(FACTORS[role] for role in held)
-                for role in held:
-                    total[2 + list(FACTORS).index(role)] += weight
+            for weight, marks in read_clause(low, ends[clause - 1], ends[clause], hits):
+                total[1 if marks & THREAT else 0] += weight * factor(marks)
+                for place, mark in enumerate(FACTORS, 2):
+                    if marks & mark:
+                        total[place] += weight
         return [float(np.log1p(value)) for value in total]
 
     def scores(self, texts: pd.Series) -> pd.Series:
@@ -206,7 +276,7 @@ def fit_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
 
 
 def with_toxicity(docs: DataFrame, labels: DataFrame, score: str = "score", per_class: int = TRAIN_PER_CLASS) -> DataFrame:
-    """The documents with the chance that they are toxic."""
+    """The documents with the chance that they are toxic; its column name is lengthened if the documents have it already."""
     python_ready(docs.sparkSession)
     model = fit_toxicity(*training_sample(docs, labels, "toxic", per_class, TRAIN_MOST_BYTES))
 
@@ -215,7 +285,7 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, score: str = "score", per_
         for texts in batches:
             yield model.scores(texts)
 
-    return docs.withColumn(score, chance("text"))
+    return docs.withColumn(spare(docs.columns, score), chance("text"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
