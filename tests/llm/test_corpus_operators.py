@@ -328,7 +328,7 @@ def test_language_model_counts_and_probabilities(docs, rows, none):
 def test_chances_of_all_bytes_sum_to_one():
     codes, _ = language_model.contexts([b"abracadabra", b"abra abra"])
     distinct, counts = np.unique(codes, return_counts=True)
-    trees = language_model.ContextTrees(distinct, counts)
+    trees = language_model.ContextTrees(distinct, counts, least=2)
     for code in (distinct[0], distinct[5], np.uint64(0x6162636465667700)):
         every = (code & ~np.uint64(255)) | np.arange(256, dtype=np.uint64)
         assert (10 ** trees.log10(every)).sum() == pytest.approx(1)
