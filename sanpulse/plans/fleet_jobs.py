@@ -105,9 +105,11 @@ def latency_drivers(spark: SparkSession, tables_dir: str, least_hours: int = LEA
     response = replies.groupBy(*DEVICE, "hour").agg(_mean(F.col("value")).alias("reply"))
     load = samples.filter(~F.col("metric").contains("Response")).groupBy(*SERIES, "hour").agg(_mean(F.col("value")).alias("busy"))
     varies = lambda name: F.min(name) != F.max(name)
+    reply, busy = F.col("reply").cast("double"), F.col("busy").cast("double")
     found = load.join(response, [*DEVICE, "hour"]).groupBy(*SERIES).agg(
         F.count("hour").alias("hours"),
-        F.corr(F.col("reply").cast("double"), F.col("busy").cast("double")).alias("correlation"),
+        # A side that never changes has no spread to divide by.
+        F.try_divide(F.covar_pop(reply, busy), F.stddev_pop(reply) * F.stddev_pop(busy)).alias("correlation"),
         (varies("reply") & varies("busy")).alias("varies"),
     )
     return found.filter(F.col("varies") & (F.col("hours") >= least_hours)).select(*SERIES, "hours", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "correlation")).alias("correlation"))

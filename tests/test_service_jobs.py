@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sanpulse.plans import service_jobs, store_jobs, stream_jobs, watch_jobs
+from sanpulse.plans import fleet_jobs, service_jobs, store_jobs, stream_jobs, watch_jobs
 from sanpulse.schema import PERF_SAMPLES
 from sanpulse.streaming import streams
 
@@ -65,6 +65,12 @@ def test_gaps_are_filled_on_a_straight_line(spark, scratch):
     assert got == [(58, 1, False), (59, 1.25, True), (60, 1.5, True), (61, 1.75, True), (62, 2, False), (78, 9, False), (79, 0.0001, True), (80, -8.9999, False)]
 
 
+def test_loads_that_never_change_have_no_correlation(spark, scratch):
+    rows = [(60 * hour, *cell) for hour, reply in enumerate((1, 4, 2, 8)) for cell in (("Port_Response", "p", str(reply)), ("Port_IOPS", "p", str(100 - reply)), ("Port_IOPS", "q", "5"))]
+    found = fleet_jobs.latency_drivers(spark, store(spark, scratch, rows)).collect()
+    assert [(row.component, row.hours, round(row.correlation, 9)) for row in found] == [("p", 4, -1)]
+
+
 def test_alarms_are_raised_once_and_silences_end_when_a_device_is_heard(spark, scratch):
     def deliver(rows):
         made = [(1, "switch", serial, "CRC", "p", START, "0", START + dt.timedelta(minutes=at)) for serial, at in rows]
