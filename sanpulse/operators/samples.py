@@ -18,6 +18,20 @@ from sanpulse.functions.times import bucket_of
 from sanpulse.schema import SERIES
 
 SAMPLE_KEY = SERIES + ["ts"]
+# Rows that one task groups at a time: some hundred MB of memory.
+ROWS_PER_TASK = 250_000
+
+
+def deal_out(rows: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
+    """Bring the rows of each key together, in tasks whose size does not grow with the table.
+
+    Left to itself Spark joins partitions until there are about as many as
+    cores, so a task's memory would grow with the table. That is only right for
+    small tables; larger ones get a number of partitions that fits their `n_rows`.
+    """
+    tasks = -(-n_rows // ROWS_PER_TASK)
+    few = tasks <= rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(*keys) if few else rows.repartition(tasks, *keys)
 
 
 def dedup_last_write(perf: DataFrame) -> DataFrame:
@@ -28,7 +42,7 @@ def dedup_last_write(perf: DataFrame) -> DataFrame:
     are sorted once, for both steps of the aggregate.
     """
     latest = F.max_by(F.struct("seq", "value", "pulled_at"), "seq").alias("_last")
-    dealt = perf.withColumn("_hour", bucket_of(F.col("ts"), "hour")).repartition(*SERIES, "_hour")
+    dealt = deal_out(perf.withColumn("_hour", bucket_of(F.col("ts"), "hour")), [*SERIES, "_hour"], perf.count())
     return dealt.groupBy(*SERIES, "_hour", "ts").agg(latest).select(
         F.col("_last.seq").alias("seq"),
         *SERIES,
@@ -50,7 +64,8 @@ def last_write_values(perf: DataFrame, together: list[str] = SERIES, span: str =
     The number rule is applied before the aggregate so that its buffer is a
     fixed-width (decimal, bigint) pair and the plan stays a hash aggregate.
     """
-    dealt = perf.withColumn(span, bucket_of(F.col("ts"), span)).select(*SERIES, span, "ts", "value", "seq").repartition(*together, span)
+    rows = perf.withColumn(span, bucket_of(F.col("ts"), span)).select(*SERIES, span, "ts", "value", "seq")
+    dealt = deal_out(rows, [*together, span], perf.count())
     return dealt.groupBy(*SERIES, span, "ts").agg(
         F.max_by(parse_value(F.col("value")), "seq").alias("value"),
         F.max("seq").alias("seq"),

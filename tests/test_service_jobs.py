@@ -10,8 +10,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from sanpulse.operators import samples
 from sanpulse.plans import fleet_jobs, service_jobs, store_jobs, stream_jobs, watch_jobs
 from sanpulse.schema import PERF_SAMPLES
+from sanpulse.sources.tables import read_table
 from sanpulse.streaming import streams
 
 START = dt.datetime(2026, 3, 2, 23, 0)
@@ -92,3 +94,12 @@ def test_alarms_are_raised_once_and_silences_end_when_a_device_is_heard(spark, s
 def test_samples_are_shuffled_once(spark, tables, job, exchanges):
     plan = job(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"\bExchange\b", plan)) == exchanges
+
+
+def test_a_larger_table_gets_more_tasks_not_larger_ones(spark, tables, monkeypatch):
+    perf = read_table(spark, tables, "perf_samples")
+    few = samples.valued_samples(perf)
+    monkeypatch.setattr(samples, "ROWS_PER_TASK", 100)
+    many = samples.valued_samples(perf)
+    assert many.rdd.getNumPartitions() == -(-perf.count() // 100) > few.rdd.getNumPartitions()
+    assert sorted(many.collect()) == sorted(few.collect())
