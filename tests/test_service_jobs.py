@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sanpulse.operators import samples
 from sanpulse.plans import fleet_jobs, service_jobs, store_jobs, stream_jobs, watch_jobs
 from sanpulse.schema import PERF_SAMPLES
+from sanpulse.sinks import writers
 from sanpulse.sources.tables import read_table
 from sanpulse.streaming import streams
 
@@ -103,3 +104,14 @@ def test_a_larger_table_gets_more_tasks_not_larger_ones(spark, tables, monkeypat
     many = samples.valued_samples(perf)
     assert many.rdd.getNumPartitions() == -(-perf.count() // 100) > few.rdd.getNumPartitions()
     assert sorted(many.collect()) == sorted(few.collect())
+
+
+def test_a_large_day_is_written_in_pieces(spark, tables, scratch, monkeypatch):
+    part = read_table(spark, tables, "perf_samples").filter(F.to_date("ts") == "2026-03-03").withColumn("day", F.to_date("ts"))
+    day = part.union(part).union(part).union(part)
+    before = spark.conf.get(writers.PIECE_SIZE)
+    monkeypatch.setattr(writers, "PIECE_BYTES", "4k")
+    writers.write_partitioned(day, f"{scratch}/days", ["day"])
+    assert len(spark.read.parquet(f"{scratch}/days").inputFiles()) > 1
+    assert spark.read.parquet(f"{scratch}/days").count() == day.count()
+    assert spark.conf.get(writers.PIECE_SIZE) == before
