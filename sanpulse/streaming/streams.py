@@ -80,8 +80,9 @@ def start_file_sink(stream: DataFrame, path: str, checkpoint: str, partition_col
 
 def first_arrival_values(samples: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Per series and ts the value of the smallest seq (even if NULL), finalised once the watermark passes ts."""
-    watermarked = samples.withWatermark("ts", delay)
-    return watermarked.groupBy(*SERIES, "ts").agg(
+    watermarked = samples.withWatermark("ts", delay).select(*SERIES, "ts", "value", "seq")
+    # Hardly any rows share a series and time, so grouping them before they are dealt out would only take memory.
+    return watermarked.repartition(*SERIES, "ts").groupBy(*SERIES, "ts").agg(
         F.min_by(parse_value(F.col("value")), F.col("seq")).alias("value")
     )
 

@@ -115,3 +115,8 @@ def test_a_large_day_is_written_in_pieces(spark, tables, scratch, monkeypatch):
     assert len(spark.read.parquet(f"{scratch}/days").inputFiles()) > 1
     assert spark.read.parquet(f"{scratch}/days").count() == day.count()
     assert spark.conf.get(writers.PIECE_SIZE) == before
+
+
+def test_first_arrivals_are_dealt_out_before_they_are_grouped(spark, tables):
+    plan = streams.first_arrival_values(read_table(spark, tables, "perf_samples"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
