@@ -120,3 +120,12 @@ def test_a_large_day_is_written_in_pieces(spark, tables, scratch, monkeypatch):
 def test_first_arrivals_are_dealt_out_before_they_are_grouped(spark, tables):
     plan = streams.first_arrival_values(read_table(spark, tables, "perf_samples"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_streams_keep_their_state_in_enough_parts(spark, tables, monkeypatch):
+    parts = "spark.sql.shuffle.partitions"
+    before, rows = spark.conf.get(parts), read_table(spark, tables, "perf_samples").count()
+    monkeypatch.setattr(stream_jobs, "ROWS_PER_TASK", 100)
+    with stream_jobs.state_tasks(spark, tables):
+        assert int(spark.conf.get(parts)) == -(-rows // 100) > int(before)
+    assert spark.conf.get(parts) == before
