@@ -16,6 +16,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from sanpulse import schema
 from sanpulse.functions import strings, times
 from sanpulse.operators import rollups
+from sanpulse.operators.samples import deal_out
 from sanpulse.schema import SERIES
 from sanpulse.session import limit_arrow_batches, new_run_dir, ship_package
 from sanpulse.sinks.writers import write_bulk_text, write_quarantine, write_rollups, write_samples
@@ -172,7 +173,7 @@ def load_exports_to_rollups(files: DataFrame, archives: DataFrame, names: list[s
     samples = latest_values(rows)
     write_samples(samples, paths["samples"])
     stored = read_written(files.sparkSession, paths["samples"], samples.schema).filter(F.col("value").isNotNull())
-    dealt = stored.withColumn("hour", times.bucket_of(F.col("ts"), "hour")).repartition(*SERIES, "hour")
+    dealt = deal_out(stored.withColumn("hour", times.bucket_of(F.col("ts"), "hour")), [*SERIES, "hour"], stored.count())
     write_rollups(rollups.all_grains(dealt), paths["rollups"])
     return paths
 

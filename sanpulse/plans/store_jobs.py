@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sanpulse.functions import strings, times
 from sanpulse.functions.numbers import exact_mean_2dp, parse_value
 from sanpulse.operators import catalogs, records, reshape, rollups
-from sanpulse.operators.samples import last_write_values
+from sanpulse.operators.samples import deal_out, last_write_values
 from sanpulse.schema import SERIES
 from sanpulse.session import new_run_dir
 from sanpulse.sinks import rollup_table
@@ -118,9 +118,11 @@ def reconcile_sample_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     metric aliases of the per-series store are brought to the landing form.
     """
     landing = read_table(spark, tables_dir, "perf_samples").select(*SERIES, "ts", parse_value(F.col("value")).alias("value"), "seq")
-    snapshots = stores.snapshot_samples(read_table(spark, tables_dir, "device_snapshots"))
+    snapshot_store, series_store = read_table(spark, tables_dir, "device_snapshots"), read_table(spark, tables_dir, "series_store")
+    n_rows = landing.count() + stores.entry_count(snapshot_store, "cells") + stores.entry_count(series_store, "points")
+    snapshots = stores.snapshot_samples(snapshot_store)
     full_names = read_table(spark, tables_dir, "monitor_list").groupBy("alias").agg(F.min("file_name").alias("file_name"))
-    points = stores.series_store_samples(read_table(spark, tables_dir, "series_store")).withColumn("serial", strings.pad_serial(F.col("serial")))
+    points = stores.series_store_samples(series_store).withColumn("serial", strings.pad_serial(F.col("serial")))
     series = points.join(bounded_broadcast(full_names), F.col("metric") == F.col("alias"), "left").withColumn(
         "metric", F.coalesce(strings.metric_of_csv(F.col("file_name")), F.col("metric"))
     ).select(*snapshots.columns)
@@ -132,7 +134,7 @@ def reconcile_sample_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.when(F.col("store") == store, F.col(column))
 
     values = ["landing_value", "snapshot_value", "series_value"]
-    dealt = stacked.filter(F.col("ts").isNotNull()).withColumn("hour", times.bucket_of(F.col("ts"), "hour")).repartition(*SERIES, "hour")
+    dealt = deal_out(stacked.filter(F.col("ts").isNotNull()).withColumn("hour", times.bucket_of(F.col("ts"), "hour")), [*SERIES, "hour"], n_rows)
     return dealt.groupBy(*SERIES, "hour", "ts").agg(
         *(F.bool_or(F.col("store") == name).alias(f"in_{name}") for name in ("landing", "snapshots", "series")),
         F.max_by("value", of("landing", "seq")).alias("landing_value"),
@@ -225,7 +227,9 @@ def snapshot_store_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_values(snapshots: DataFrame) -> DataFrame:
     """Snapshot samples with a value, one per series and time: the largest value when stored twice."""
     samples = stores.snapshot_samples(snapshots).filter(F.col("value").isNotNull() & F.col("ts").isNotNull())
-    return samples.groupBy(*SERIES, "ts").agg(F.max("value").alias("value"))
+    by_hour = samples.withColumn("hour", times.bucket_of(F.col("ts"), "hour"))
+    dealt = deal_out(by_hour, [*SERIES, "hour"], stores.entry_count(snapshots, "cells"))
+    return dealt.groupBy(*SERIES, "hour", "ts").agg(F.max("value").alias("value"))
 
 
 def snapshot_rollups(values: DataFrame) -> DataFrame:

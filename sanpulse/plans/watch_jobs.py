@@ -10,7 +10,7 @@ from sanpulse.functions.peaks import peak_key, peak_time, peak_value
 from sanpulse.functions.strings import is_sfp
 from sanpulse.functions.times import bucket_of, utc_day
 from sanpulse.operators import rollups
-from sanpulse.operators.samples import valued_samples
+from sanpulse.operators.samples import deal_out, valued_samples
 from sanpulse.schema import SERIES
 from sanpulse.sources import stores
 from sanpulse.sources.tables import read_table
@@ -131,8 +131,9 @@ def port_workload_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests, marked by a response of -3, have none.
     """
     metrics = {"Port_IOPS": "iops", "Port_KBPS": "kbps", "Port_Response": "reply"}
-    samples = stores.snapshot_samples(read_table(spark, tables_dir, "device_snapshots")).filter(F.col("metric").isin(*metrics) & F.col("ts").isNotNull())
-    dealt = samples.withColumn("hour", bucket_of(F.col("ts"), "hour")).repartition(*PORT, "hour")
+    snapshots = read_table(spark, tables_dir, "device_snapshots")
+    samples = stores.snapshot_samples(snapshots).filter(F.col("metric").isin(*metrics) & F.col("ts").isNotNull())
+    dealt = deal_out(samples.withColumn("hour", bucket_of(F.col("ts"), "hour")), [*PORT, "hour"], stores.entry_count(snapshots, "cells"))
     moments = dealt.groupBy(*PORT, "hour", "ts").agg(*(F.max(F.when(F.col("metric") == m, F.col("value"))).alias(c) for m, c in metrics.items()))
     readings = moments.filter(F.col("iops").isNotNull() & F.col("kbps").isNotNull())
     weight = F.when((F.col("iops") > 0) & (F.col("reply") != NO_IO_SENTINEL), F.col("iops").cast("double"))

@@ -13,6 +13,11 @@ from sanpulse.functions import strings, times
 from sanpulse.functions.numbers import parse_value
 
 
+def entry_count(store: DataFrame, lists: str) -> int:
+    """How many entries the lists of a store hold together."""
+    return store.agg(F.sum(F.size(lists))).first()[0] or 0
+
+
 def snapshot_keys(snapshots: DataFrame) -> DataFrame:
     """Snapshots with their key split: device_type, serial, metric, time text, ts and the cells.
 

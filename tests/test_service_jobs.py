@@ -106,6 +106,13 @@ def test_a_larger_table_gets_more_tasks_not_larger_ones(spark, tables, monkeypat
     assert sorted(many.collect()) == sorted(few.collect())
 
 
+def test_larger_snapshot_stores_get_more_tasks(spark, tables, monkeypatch):
+    snapshots = read_table(spark, tables, "device_snapshots")
+    monkeypatch.setattr(samples, "ROWS_PER_TASK", 100)
+    cells = snapshots.select(F.explode("cells")).count()
+    assert store_jobs.snapshot_values(snapshots).rdd.getNumPartitions() == -(-cells // 100)
+
+
 def test_a_large_day_is_written_in_pieces(spark, tables, scratch, monkeypatch):
     part = read_table(spark, tables, "perf_samples").filter(F.to_date("ts") == "2026-03-03").withColumn("day", F.to_date("ts"))
     day = part.union(part).union(part).union(part)
