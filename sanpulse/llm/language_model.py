@@ -30,6 +30,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -160,6 +161,17 @@ def _distinct(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return codes[first], sums(counts[order], first)
 
 
+def tallied(codes: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct strings, ascending, with how many of their occurrences are marked as learned.
+
+    A string takes seven of its eight bytes, so the mark fits beside it and one sort serves both.
+    """
+    marked = np.sort((codes << np.uint64(1)) | learned.astype(np.uint64))
+    codes = marked >> np.uint64(1)
+    first = runs(codes)
+    return codes[first], sums(marked & np.uint64(1), first).astype(np.uint32)
+
+
 def handed_up(trees: ContextTrees, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """For every context one byte shorter than the trees' shortest: decisions, ones among them, and the log probability of what lies below.
 
@@ -250,11 +262,7 @@ def _ask(table: pa.Table, buckets: int) -> pa.Table:
     block, out = table["block"][0].as_py(), np.array(_held_out(table["doc_id"].to_pylist()))
     tokens = _tokens(table["text"].to_pylist())
     codes, begins = contexts([b" ".join(words[:-1]) for words in tokens])
-    learned = np.repeat(~out, np.diff(begins))
-    distinct = np.unique(codes)
-    seen, count = np.unique(codes[learned], return_counts=True)
-    counts = np.zeros(len(distinct), np.uint32)
-    counts[np.searchsorted(distinct, seen)] = count
+    distinct, counts = tallied(codes, np.repeat(~out, np.diff(begins)))
     rows = [{"kind": "strings", "bucket": b, "block": block, "keys": packed_sorted(distinct[at]), "counts": packed(counts[at])} for b, at in by_bucket(_ending(distinct), buckets)]
     words: Counter[bytes] = Counter()
     for own, held in zip(tokens, out, strict=True):
@@ -313,15 +321,19 @@ def _score(table: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
         return pa.Table.from_pylist([{"n_tokens": n, "n_known": distinct, "totals": True}], SCORED)
     tokens = _tokens(table["text"].to_pylist())
     codes, begins = contexts([b" ".join(words[:-1]) for words in tokens])
-    distinct, own = np.unique(codes, return_inverse=True)
-    logs = _looked_up(distinct, _ending(distinct), told["strings"], np.float32, buckets).astype(np.float64)
-    scores = np.add.reduceat(logs[own], begins[:-1])
-    names = list({word for words in tokens for word in words})
+    order = np.argsort(codes)
+    codes = codes[order]
+    first = runs(codes)
+    distinct = codes[first]
+    logs = np.empty(len(codes))
+    logs[order] = np.repeat(_looked_up(distinct, _ending(distinct), told["strings"], np.float32, buckets), np.diff(first, append=len(codes)))
+    scores = np.add.reduceat(logs, begins[:-1])
+    names = list(set().union(*tokens))
     keys, order = _word_keys(names)
     counts = _looked_up(keys, keys, told["words"], np.int64, buckets)
     place = dict(zip((names[i] for i in order.tolist()), range(len(names)), strict=True))
-    at = np.fromiter((place[word] for words in tokens for word in words), np.int64)
     sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    at = np.fromiter(map(place.__getitem__, chain.from_iterable(tokens)), np.int64, sizes.sum())
     first = np.cumsum(sizes) - sizes
     columns = [table["doc_id"].cast(pa.int64()), _held_out(table["doc_id"].to_pylist()), sizes, np.add.reduceat((counts > 0).astype(np.int64)[at], first), np.add.reduceat(np.log10(counts + SMOOTHING)[at], first), scores, np.diff(begins), [False] * len(table)]
     return pa.Table.from_arrays([x if isinstance(x, pa.ChunkedArray) else pa.array(x, field.type) for x, field in zip(columns, SCORED, strict=True)], schema=SCORED)

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 from zlib import crc32
 
+import numpy as np
 import pytest
 
 from sanpulse.llm import language_model
@@ -72,3 +73,12 @@ def test_scores_equal_a_plain_tree_over_all_depths(spark):
 def test_without_training_every_decision_has_even_odds(spark):
     row = language_model.score_documents(spark.createDataFrame([(None, "abc")], "doc_id long, text string")).first()
     assert row.held_out and row.score == pytest.approx(-8 * 4 * math.log10(2))
+
+
+def test_strings_are_counted_in_training_texts_and_listed_from_all():
+    codes, begins = language_model.contexts([b"abab", b"", b"\xff\xff" * 9])
+    learned = np.repeat([True, True, False], np.diff(begins))
+    distinct, counts = language_model.tallied(codes, learned)
+    assert distinct.tolist() == sorted(set(codes.tolist()))
+    expected = Counter(codes[learned].tolist())
+    assert counts.tolist() == [expected[code] for code in distinct.tolist()]
