@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sanpulse.functions.numbers import parse_value, value_problem
 from sanpulse.functions.times import bucket_of
 from sanpulse.schema import SERIES
+from sanpulse.session import limit_scans
 
 SAMPLE_KEY = SERIES + ["ts"]
 # Rows that one task groups at a time: some hundred MB of memory.
@@ -27,11 +28,15 @@ def deal_out(rows: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
 
     Left to itself Spark joins partitions until there are about as many as
     cores, so a task's memory would grow with the table. That is only right for
-    small tables; larger ones get a number of partitions that fits their `n_rows`.
+    small tables; larger ones get a number of partitions that fits their `n_rows`,
+    and are read in small pieces, as the reading tasks hold their rows too.
     """
     tasks = -(-n_rows // ROWS_PER_TASK)
     few = tasks <= rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(*keys) if few else rows.repartition(tasks, *keys)
+    if few:
+        return rows.repartition(*keys)
+    limit_scans(rows.sparkSession)
+    return rows.repartition(tasks, *keys)
 
 
 def dedup_last_write(perf: DataFrame) -> DataFrame:

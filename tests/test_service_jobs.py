@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sanpulse.operators import samples
 from sanpulse.plans import fleet_jobs, service_jobs, store_jobs, stream_jobs, watch_jobs
 from sanpulse.schema import PERF_SAMPLES
+from sanpulse.session import SCAN_LIMIT
 from sanpulse.sinks import writers
 from sanpulse.sources.tables import read_table
 from sanpulse.streaming import streams
@@ -106,6 +107,18 @@ def test_a_larger_table_gets_more_tasks_not_larger_ones(spark, tables, monkeypat
     assert sorted(many.collect()) == sorted(few.collect())
 
 
+def test_a_larger_table_is_read_in_small_pieces(spark, scratch, monkeypatch):
+    spark.range(80).repartition(80).write.parquet(f"{scratch}/files")
+    spark.conf.unset(SCAN_LIMIT)
+    at_once = spark.read.parquet(f"{scratch}/files").rdd.getNumPartitions()
+    monkeypatch.setattr(samples, "ROWS_PER_TASK", 100)
+    files = spark.read.parquet(f"{scratch}/files")
+    samples.deal_out(files, ["id"], 10_000)
+    pieces = files.rdd.getNumPartitions()
+    spark.conf.unset(SCAN_LIMIT)
+    assert pieces > 2 * at_once
+
+
 def test_larger_snapshot_stores_get_more_tasks(spark, tables, monkeypatch):
     snapshots = read_table(spark, tables, "device_snapshots")
     monkeypatch.setattr(samples, "ROWS_PER_TASK", 100)
