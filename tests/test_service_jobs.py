@@ -6,6 +6,7 @@ import datetime as dt
 import random
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,3 +150,12 @@ def test_streams_keep_their_state_in_enough_parts(spark, tables, monkeypatch):
     with stream_jobs.state_tasks(spark, tables):
         assert int(spark.conf.get(parts)) == -(-rows // 100) > int(before)
     assert spark.conf.get(parts) == before
+
+
+def test_samples_of_open_windows_are_kept_on_disk(spark, tables, scratch):
+    provider = f"{stream_jobs.STATE_STORE}.providerClass"
+    before = spark.conf.get(provider, None)
+    stream_jobs.stream_rollup_hourly(spark, tables, out=f"{scratch}/hours")
+    kept = {path.suffix for path in Path(scratch).glob("hours/checkpoint/state/0/*/*")}
+    assert ".zip" in kept and ".delta" not in kept
+    assert spark.conf.get(provider, None) == before
