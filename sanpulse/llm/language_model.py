@@ -28,7 +28,7 @@ without training documents every decision has even odds.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from itertools import chain
 from zlib import crc32
@@ -172,6 +172,22 @@ def tallied(codes: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndar
     return codes[first], sums(marked & np.uint64(1), first).astype(np.uint32)
 
 
+def text_sums(codes: np.ndarray, begins: np.ndarray, distinct: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each text the sum of its strings' values, which are given for the distinct strings, ascending.
+
+    The free byte of a string tells 256 texts apart, so that many are sorted together with plain numbers.
+    """
+    texts = []
+    for first in range(0, len(begins) - 1, 256):
+        cuts = begins[first : first + 257]
+        marked = np.sort((codes[cuts[0] : cuts[-1]] << np.uint64(8)) | np.repeat(np.arange(len(cuts) - 1, dtype=np.uint64), np.diff(cuts)))
+        strings = marked >> np.uint64(8)
+        at = runs(strings)
+        found = values[np.searchsorted(distinct, strings[at])]
+        texts.append(np.bincount(marked.astype(np.uint8), np.repeat(found, np.diff(at, append=len(strings))), len(cuts) - 1))
+    return np.concatenate(texts)
+
+
 def handed_up(trees: ContextTrees, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """For every context one byte shorter than the trees' shortest: decisions, ones among them, and the log probability of what lies below.
 
@@ -321,19 +337,16 @@ def _score(table: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
         return pa.Table.from_pylist([{"n_tokens": n, "n_known": distinct, "totals": True}], SCORED)
     tokens = _tokens(table["text"].to_pylist())
     codes, begins = contexts([b" ".join(words[:-1]) for words in tokens])
-    order = np.argsort(codes)
-    codes = codes[order]
-    first = runs(codes)
-    distinct = codes[first]
-    logs = np.empty(len(codes))
-    logs[order] = np.repeat(_looked_up(distinct, _ending(distinct), told["strings"], np.float32, buckets), np.diff(first, append=len(codes)))
-    scores = np.add.reduceat(logs, begins[:-1])
-    names = list(set().union(*tokens))
-    keys, order = _word_keys(names)
-    counts = _looked_up(keys, keys, told["words"], np.int64, buckets)
-    place = dict(zip((names[i] for i in order.tolist()), range(len(names)), strict=True))
+    ascending = np.sort(codes)
+    distinct = ascending[runs(ascending)]
+    scores = text_sums(codes, begins, distinct, _looked_up(distinct, _ending(distinct), told["strings"], np.float32, buckets))
+    place: defaultdict[bytes, int] = defaultdict()
+    place.default_factory = place.__len__  # numbers the words as they come
     sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
     at = np.fromiter(map(place.__getitem__, chain.from_iterable(tokens)), np.int64, sizes.sum())
+    keys, order = _word_keys(list(place))
+    counts = np.empty(len(keys), np.int64)
+    counts[order] = _looked_up(keys, keys, told["words"], np.int64, buckets)
     first = np.cumsum(sizes) - sizes
     columns = [table["doc_id"].cast(pa.int64()), _held_out(table["doc_id"].to_pylist()), sizes, np.add.reduceat((counts > 0).astype(np.int64)[at], first), np.add.reduceat(np.log10(counts + SMOOTHING)[at], first), scores, np.diff(begins), [False] * len(table)]
     return pa.Table.from_arrays([x if isinstance(x, pa.ChunkedArray) else pa.array(x, field.type) for x, field in zip(columns, SCORED, strict=True)], schema=SCORED)

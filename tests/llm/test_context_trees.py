@@ -82,3 +82,13 @@ def test_strings_are_counted_in_training_texts_and_listed_from_all():
     assert distinct.tolist() == sorted(set(codes.tolist()))
     expected = Counter(codes[learned].tolist())
     assert counts.tolist() == [expected[code] for code in distinct.tolist()]
+
+
+def test_each_of_many_texts_gets_the_sum_over_its_own_strings():
+    texts = [b"ab" * (i % 7) + bytes([200 + i % 50]) for i in range(600)]
+    codes, begins = language_model.contexts(texts)
+    distinct = np.unique(codes)
+    values = np.arange(len(distinct)) * 0.5
+    value = dict(zip(distinct.tolist(), values.tolist(), strict=True))
+    expected = [sum(value[code] for code in codes[a:b].tolist()) for a, b in zip(begins, begins[1:], strict=False)]
+    assert language_model.text_sums(codes, begins, distinct, values).tolist() == expected
